@@ -107,7 +107,7 @@ def lake_backfill_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedupe_pageviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct page-view row once; NULL equals NULL, text compares as stored."""
-    return tables.pageviews(spark, tables_dir).distinct()
+    return ingest.dedupe_pageviews(tables.pageviews(spark, tables_dir))
 
 
 def topic_duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pvlake.plans import breakdowns, traffic, visitors
+from pvlake.plans import audience, breakdowns, sessions, traffic, visitors
 from pvlake.session import use_utc
 from pvlake.sources import tables
 
@@ -161,3 +161,29 @@ def cookie_age_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def new_visitor_share_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return breakdowns.new_visitor_share_daily(_pageviews(spark, tables_dir))
+
+
+# Sessions and audience.
+
+def visitor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions.visitor_sessions(_pageviews(spark, tables_dir))
+
+
+def session_stats_by_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions.session_stats_by_domain(_pageviews(spark, tables_dir))
+
+
+def landing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions.landing_pages(_pageviews(spark, tables_dir))
+
+
+def rolling_active_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audience.rolling_active_visitors(_pageviews(spark, tables_dir))
+
+
+def new_vs_returning_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audience.new_vs_returning_daily(_pageviews(spark, tables_dir))
+
+
+def cookie_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audience.cookie_cohort_retention(_pageviews(spark, tables_dir))

@@ -55,6 +55,15 @@ def parse_records(records: DataFrame, keep: list[str] | None = None) -> DataFram
     return with_date_parts(parse_lines(decode_payload(records, keep), keep=keep))
 
 
+def dedupe_pageviews(pageviews: DataFrame) -> DataFrame:
+    """Each distinct row once: all columns equal, NULL equal to NULL, text as stored.
+
+    Copies are dropped by a hash aggregation that first deduplicates within
+    each input split, so a row shipped many times is shuffled once per split.
+    """
+    return pageviews.distinct()
+
+
 def _reason(fields: Column, line: Column) -> Column:
     n_fields = F.size(fields)
     time_field = field(fields, 0)
@@ -112,3 +121,8 @@ def null_profile(lines: DataFrame, column: str = "line") -> DataFrame:
         for _, name, _ in TYPED_FIELDS
     ])
     return totals.select(F.inline(rows))
+
+
+DEDUPE_PAGEVIEWS_SQL = """
+SELECT DISTINCT * FROM pageviews
+"""

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pvlake.jobs import ingest as jobs
+from pvlake.plans import ingest as ingest_plans
 from pvlake.plans import topic
 from pvlake.schema import LAKE_SCHEMA
 from pvlake.sources.lake import read_lake
@@ -113,4 +114,4 @@ def test_late_arrivals_match_rules(spark, data_dir):
 
 def test_dedupe_matches_sql(spark, data_dir):
     tables_dir = f"{data_dir}/odd"
-    assert_matches_sql(jobs.dedupe_pageviews(spark, tables_dir), tables_dir, "SELECT DISTINCT * FROM pageviews")
+    assert_matches_sql(jobs.dedupe_pageviews(spark, tables_dir), tables_dir, ingest_plans.DEDUPE_PAGEVIEWS_SQL)
