@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pvlake.plans import audience, breakdowns, sessions, traffic, visitors
+from pvlake.plans import approx, audience, breakdowns, sessions, traffic, visitors
 from pvlake.session import use_utc
 from pvlake.sources import tables
 
@@ -187,3 +187,21 @@ def new_vs_returning_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cookie_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audience.cookie_cohort_retention(_pageviews(spark, tables_dir))
+
+
+# Approximate reports.
+
+def approx_shared_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_shared_ips(_pageviews(spark, tables_dir))
+
+
+def approx_domain_daily_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_domain_daily_visitors(_pageviews(spark, tables_dir))
+
+
+def approx_cookie_age_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_cookie_age_quantiles(_pageviews(spark, tables_dir))
+
+
+def approx_top_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_top_domains(_pageviews(spark, tables_dir))
