@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pvlake.plans import approx, audience, breakdowns, sessions, traffic, visitors
+from pvlake.plans import approx, audience, breakdowns, graphs, sessions, traffic, visitors
 from pvlake.session import use_utc
 from pvlake.sources import tables
 
@@ -205,3 +205,17 @@ def approx_cookie_age_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
 
 def approx_top_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_top_domains(_pageviews(spark, tables_dir))
+
+
+# Graphs.
+
+def visitor_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graphs.visitor_identity_groups(_pageviews(spark, tables_dir))
+
+
+def domain_referral_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graphs.domain_referral_rank(_pageviews(spark, tables_dir))
+
+
+def domain_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graphs.domain_overlap(_pageviews(spark, tables_dir))
