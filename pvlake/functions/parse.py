@@ -15,15 +15,12 @@ from pyspark.sql import types as T
 
 # White space and control characters that surround a number: ASCII space
 # and below, DEL, and the C1 control block.
-EDGE_CHARS = r"[\x00-\x20\x7F-\x9F]"
+EDGE_CHARS = "".join(chr(c) for c in [*range(0x00, 0x21), *range(0x7F, 0xA0)])
 
 # An optional sign and digits, optionally a point and more digits.  A bare
 # fraction such as ".5" is allowed and reads as 0.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
-# Sign and whole part of a number that matched NUMBER_PATTERN.
-_WHOLE_PART = r"^([+-]?)([0-9]*)"
-
 
 def split_fields(line: Column | str) -> Column:
     """Split a raw line on tabs, keeping empty and trailing empty fields."""
@@ -36,8 +33,8 @@ def field(fields: Column, position: int) -> Column:
 
 
 def trim_edges(value: Column) -> Column:
-    """Strip white space and control characters from both ends."""
-    return F.regexp_replace(value, f"^{EDGE_CHARS}+|{EDGE_CHARS}+$", "")
+    """Strip white space and control characters from both ends (no regex)."""
+    return F.trim(value, F.lit(EDGE_CHARS))
 
 
 def lenient_integral(value: Column, dtype: T.DataType) -> Column:
@@ -46,16 +43,14 @@ def lenient_integral(value: Column, dtype: T.DataType) -> Column:
     Surrounding white space and control characters are ignored.  Anything
     but an optional sign, digits and an optional fraction (exponents,
     quotes, dotted quads, junk) is NULL, and so is a value out of range for
-    ``dtype``.  A zero is put in front of the whole part so that ".5" and
-    "-.5" read as 0.
+    ``dtype``.  One regular expression validates the field; the whole part
+    is then cut at the point, and a whole part that is empty or only a sign
+    (".5", "-.5") reads as 0.
     """
     trimmed = trim_edges(value)
-    whole = F.concat(
-        F.regexp_extract(trimmed, _WHOLE_PART, 1),
-        F.lit("0"),
-        F.regexp_extract(trimmed, _WHOLE_PART, 2),
-    )
-    return F.when(trimmed.rlike(NUMBER_PATTERN), whole.try_cast(dtype))
+    whole = F.substring_index(trimmed, ".", 1)
+    number = F.coalesce(whole.try_cast(dtype), F.when(F.length(whole) <= 1, F.lit(0).cast(dtype)))
+    return F.when(trimmed.rlike(NUMBER_PATTERN), number)
 
 
 def lenient_timestamp(value: Column) -> Column:
