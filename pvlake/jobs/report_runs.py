@@ -99,6 +99,15 @@ def run_visitor_reports(spark: SparkSession, pageviews_path: str, output_dir: st
     return read_visitor_reports(spark, output_dir)
 
 
+def run_visitor_reports_csv(spark: SparkSession, lake_root: str, output_dir: str) -> None:
+    """Visitor reports over the whole lake, written as ';'-separated CSV folders exe1..exe3."""
+    use_utc(spark)
+    pageviews = read_lake(spark, lake_root)
+    write_csv(visitors.favourite_domain(pageviews), f"{output_dir}/{VISITOR_FOLDERS[0]}")
+    write_csv(visitors.shared_ips(pageviews).coalesce(1), f"{output_dir}/{VISITOR_FOLDERS[1]}")
+    write_csv(visitors.young_cookies(pageviews), f"{output_dir}/{VISITOR_FOLDERS[2]}")
+
+
 def traffic_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The traffic run over the page-view table, written to a fresh folder."""
     use_utc(spark)

@@ -77,6 +77,10 @@ def favourite_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visitors.favourite_domain(_pageviews(spark, tables_dir))
 
 
+def favourite_domain_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visitors.favourite_domain_sql(_pageviews(spark, tables_dir))
+
+
 def favourite_domain_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visitors.favourite_domain_daily(_pageviews(spark, tables_dir))
 

@@ -30,6 +30,23 @@ def favourite_domain(pageviews: DataFrame) -> DataFrame:
     return keep_max_ties(counts, ["guid"], "count").select("guid", "domain")
 
 
+def favourite_domain_sql(pageviews: DataFrame) -> DataFrame:
+    """Each visitor's most viewed domain, written as SQL over temporary views.
+
+    Views per (guid, domain) and each guid's largest count are registered as
+    views and joined on (guid, count).  The result equals
+    ``favourite_domain``; the window form avoids the second aggregation and
+    the join, so prefer it for large tables.
+    """
+    spark = pageviews.sparkSession
+    name = f"pageview_domain_counts_{id(pageviews)}"
+    pageviews.where(F.col("guid").isNotNull()).groupBy("guid", "domain").count().createOrReplaceTempView(name)
+    spark.sql(f"SELECT guid, max(count) AS count FROM {name} GROUP BY guid").createOrReplaceTempView(f"{name}_max")
+    return spark.sql(
+        f"SELECT c.guid, c.domain FROM {name} c JOIN {name}_max m ON c.guid = m.guid AND c.count = m.count"
+    )
+
+
 def favourite_domain_daily(pageviews: DataFrame) -> DataFrame:
     """Each visitor's most viewed domain on each UTC day, ties kept."""
     counts = (

@@ -23,6 +23,7 @@ CASES = [
     (jobs.top_domains_per_location, traffic.TOP_DOMAINS_PER_LOCATION_SQL, False),
     (jobs.top_paths_per_domain, traffic.TOP_PATHS_PER_DOMAIN_SQL, False),
     (jobs.favourite_domain, visitors.FAVOURITE_DOMAIN_SQL, False),
+    (jobs.favourite_domain_sql, visitors.FAVOURITE_DOMAIN_SQL, False),
     (jobs.favourite_domain_daily, visitors.FAVOURITE_DOMAIN_DAILY_SQL, False),
     (jobs.favourite_url_daily, visitors.FAVOURITE_URL_DAILY_SQL, False),
     (jobs.shared_ips, visitors.SHARED_IPS_SQL, True),
