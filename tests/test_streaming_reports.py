@@ -135,3 +135,45 @@ def test_shared_ips_restart_does_not_double_count(spark, data_dir, scratch):
     expected = parse_records(all_records).groupBy("ip").agg(F.count_distinct("guid"))
     got = streams.read_shared_ips(spark, out)
     assert_rows_match([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
+
+
+def _two_file_source(data_dir, scratch):
+    source = os.path.join(scratch, "records")
+    os.makedirs(source)
+    table = pq.read_table(f"{data_dir}/odd/topic_records.parquet")
+    pq.write_table(table.slice(0, 1500), os.path.join(source, "a.parquet"))
+    return source, table
+
+
+def test_dedupe_restart_emits_each_payload_once(spark, data_dir, scratch):
+    source, table = _two_file_source(data_dir, scratch)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+
+    def run():
+        streams.start_dedupe_records(replay_records(spark, source), out, ckpt, available_now=True).awaitTermination()
+
+    run()
+    pq.write_table(table.slice(1500), os.path.join(source, "b.parquet"))
+    run()
+    run()
+    got = [bytes(r["value"]) for r in streams.read_dedupe_records(spark, out).collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == {bytes(v) for v in table.column("value").to_pylist() if v is not None}
+
+
+def test_views_per_minute_restart_does_not_double_count(spark, data_dir, scratch):
+    source, table = _two_file_source(data_dir, scratch)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+
+    def run():
+        streams.start_views_per_minute(replay_records(spark, source), out, ckpt, available_now=True).awaitTermination()
+
+    run()
+    pq.write_table(table.slice(1500), os.path.join(source, "b.parquet"))
+    run()
+    run()
+    parsed = parse_records(spark.read.parquet(f"{data_dir}/odd/topic_records.parquet")).where("timeCreate IS NOT NULL")
+    expected = parsed.groupBy(F.date_trunc("minute", "timeCreate").alias("w"), "domain").agg(
+        F.count(F.lit(1)), F.count_distinct("guid"))
+    got = streams.read_views_per_minute(spark, out)
+    assert_rows_match([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
