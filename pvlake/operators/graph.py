@@ -2,8 +2,10 @@
 
 Both loops keep the graph in Spark and cut the lineage with a reliable
 checkpoint every round (to ``spark.checkpoint.dir``), so a lost executor
-recomputes at most one round.  The driver only sees one or two numbers per
-round to decide whether to stop.
+recomputes at most one round.  (Caching instead would not do: each round
+reads the previous one twice, so the logical plan would double with every
+round.)  The driver only sees one or two numbers per round to decide
+whether to stop.
 """
 
 from __future__ import annotations
