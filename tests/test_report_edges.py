@@ -95,3 +95,20 @@ def test_parquet_sink_refuses_existing_path(spark, scratch):
     write_parquet(spark.range(3), out)
     with pytest.raises(Exception):
         write_parquet(spark.range(3), out)
+
+
+def test_large_referrer_mapping_matches_inline_counts(spark, data_dir):
+    pageviews = spark.read.parquet(f"{data_dir}/odd/pageviews.parquet")
+    # Made-up labels: the six real patterns plus host-name fragments, more than fit inline.
+    base = [tuple(r) for r in spark.read.parquet(f"{data_dir}/odd/referrer_sources.parquet").collect()]
+    extra = [(f"fragment {i}", f"{i}\\.example|/{i}") for i in range(80)]
+    mapping = spark.createDataFrame(base + extra, "source string, pattern string")
+    big = {r["source"]: (r["views"], r["rate"]) for r in traffic.referrer_share_by_source(pageviews, mapping).collect()}
+    small = {}
+    for i in range(0, len(base + extra), 40):
+        chunk = spark.createDataFrame((base + extra)[i:i + 40], "source string, pattern string")
+        small.update({r["source"]: (r["views"], r["rate"])
+                      for r in traffic.referrer_share_by_source(pageviews, chunk).collect()})
+    assert big.keys() == small.keys() and len(big) == len(base) + len(extra)
+    for k in big:
+        assert big[k][0] == small[k][0] and math.isclose(big[k][1], small[k][1])
