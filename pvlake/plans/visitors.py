@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pvlake.functions.time import cookie_age, minute_start, view_date
 from pvlake.operators.ranking import keep_max_ties
 
-# Cookie age limits in seconds.  The long one is 30 x 60000 (about 20.8
-# days), the limit the original report applied; the short one is 30 minutes.
+# Cookie age limits in seconds: the standard young-cookie limit, 30 x 60000
+# (about 20.8 days), and a strict 30 minutes.
 YOUNG_COOKIE_SECONDS = 1_800_000
 THIRTY_MINUTES = 1_800
 
