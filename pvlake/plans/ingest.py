@@ -89,10 +89,8 @@ def quarantine_lines(lines: DataFrame, column: str = "line") -> DataFrame:
     'bad_number' (an integer field is present and non-blank but does not
     parse).  Other lines are not returned; they go to the page-view table.
     """
-    fields = split_fields(column)
-    others = [c for c in lines.columns if c != _FIELDS]
     return (
-        lines.select(*others, _reason(fields, F.col(column)).alias("reason"))
+        lines.withColumn("reason", _reason(split_fields(column), F.col(column)))
         .where(F.col("reason").isNotNull())
     )
 
