@@ -24,29 +24,31 @@ def connected_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
 
     ``nodes`` has a ``node`` column (every node, linked or not);
     ``memberships`` has (``node``, ``hub``) rows: all nodes sharing a hub are
-    linked.  Links are never expanded into node pairs: each round takes the
-    least label per hub, then per node, then lets every node adopt its
-    label's label (pointer jumping), which shortens long chains quickly.
-    Returns (node, component).
+    linked.  Links are never expanded into node pairs.  Each round takes the
+    least label per hub, gives every linked node the least label of its hubs
+    (its own label is among them) and then lets it adopt its label's label
+    (pointer jumping), which shortens long chains quickly.  Labels only
+    fall, so an unchanged sum of labels means no label changed.  Nodes
+    without links are their own component.  Returns (node, component).
     """
     checkpoint_root(nodes.sparkSession)
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
     links = memberships.select("node", "hub").distinct().checkpoint()
+    labels = links.select("node", F.col("node").alias("label")).distinct().checkpoint()
+    total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
     for _ in range(MAX_ROUNDS):
         hub_min = links.join(labels, "node").groupBy("hub").agg(F.min("label").alias("_hub_label"))
-        offered = links.join(hub_min, "hub").groupBy("node").agg(F.min("_hub_label").alias("_offered"))
-        stepped = labels.join(offered, "node", "left").select(
-            "node", F.col("label").alias("_old"),
-            F.least("label", F.coalesce("_offered", "label")).alias("label"),
-        )
+        stepped = links.join(hub_min, "hub").groupBy("node").agg(F.min("_hub_label").alias("label"))
         parents = stepped.select(F.col("node").alias("_parent"), F.col("label").alias("_grand"))
-        jumped = stepped.join(parents, stepped["label"] == parents["_parent"], "left").select(
-            "node", "_old", F.least("label", F.coalesce("_grand", "label")).alias("label")
+        labels = stepped.join(parents, stepped["label"] == parents["_parent"], "left").select(
+            "node", F.least("label", F.coalesce("_grand", "label")).alias("label")
         ).checkpoint()
-        changed = jumped.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped.select("node", "label")
-        if not changed:
-            return labels.withColumnRenamed("label", "component")
+        new_total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+        if new_total == total:
+            alone = nodes.select("node").distinct().join(labels, "node", "left_anti")
+            return labels.withColumnRenamed("label", "component").unionByName(
+                alone.select("node", F.col("node").alias("component"))
+            )
+        total = new_total
     raise RuntimeError(f"connected components did not settle in {MAX_ROUNDS} rounds")
 
 
