@@ -9,6 +9,7 @@ import pytest
 
 from pvlake.jobs import report_runs
 from pvlake.plans import traffic, visitors
+from pvlake.sources.lake import write_lake
 from tests.oracle import assert_matches_sql, duck
 
 
@@ -43,3 +44,31 @@ def test_visitor_reports_union_and_no_overwrite(spark, data_dir, scratch):
                        visitors.YOUNG_COOKIES_SQL)
     with pytest.raises(Exception):
         report_runs.run_visitor_reports(spark, f"{tables_dir}/pageviews.parquet", out)
+
+
+def test_runs_over_a_lake_root(spark, data_dir, scratch):
+    tables_dir = f"{data_dir}/odd"
+    pageviews = spark.read.parquet(f"{tables_dir}/pageviews.parquet")
+    root = os.path.join(scratch, "lake")
+    write_lake(pageviews, root)
+    long = report_runs.run_traffic_reports(spark, root, os.path.join(scratch, "traffic"))
+    direct = report_runs.traffic_reports_long(pageviews)
+    assert sorted(map(tuple, long.collect()), key=str) == sorted(map(tuple, direct.collect()), key=str)
+    out = os.path.join(scratch, "visitors-csv")
+    report_runs.run_visitor_reports_csv(spark, root, out)
+    assert sorted(os.listdir(out)) == ["exe1", "exe2", "exe3"]
+    ips = spark.read.option("header", True).option("sep", ";").csv(f"{out}/exe2")
+    assert ips.columns == ["ip", "count"]
+    assert ips.count() == duck(tables_dir).execute("SELECT count(DISTINCT ip) + 1 FROM pageviews").fetchone()[0]
+
+
+def test_day_upsert_filter_reaches_the_scan(spark, data_dir, scratch, capsys):
+    import datetime as dt
+
+    from pvlake.jobs.lake import _on_days
+
+    pageviews = spark.read.parquet(f"{data_dir}/sf0.001/pageviews.parquet")
+    capsys.readouterr()
+    pageviews.where(_on_days(pageviews["timeCreate"], [dt.date(2024, 3, 5)])).explain("formatted")
+    text = capsys.readouterr().out
+    assert "GreaterThanOrEqual(timeCreate" in text and "LessThan(timeCreate" in text
