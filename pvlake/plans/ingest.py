@@ -35,6 +35,22 @@ def parse_lines(lines: DataFrame, column: str = "line", keep: list[str] | None =
     return split.select(*keep, *typed)
 
 
+def format_lines(pageviews: DataFrame) -> DataFrame:
+    """Typed page views back in raw-line form, one ``line`` per row.
+
+    Fields are joined with tabs in line order, with empty ad-slot fillers at
+    positions 19-22; NULL becomes an empty field.  Useful to replay a table
+    through the topic or the text ingest: parsing the lines gives the rows
+    back, except that a NULL text field returns as ''.
+    """
+    by_position = {pos: name for pos, name, _ in PAGEVIEW_FIELDS}
+    fields = [
+        F.coalesce(F.col(by_position[pos]).cast("string"), F.lit("")) if pos in by_position else F.lit("")
+        for pos in range(FULL_LINE_FIELDS)
+    ]
+    return pageviews.select(F.concat_ws("\t", *fields).alias("line"))
+
+
 def decode_payload(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Topic records to text lines: the value as UTF-8 in a ``line`` column.
 

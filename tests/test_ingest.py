@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pvlake.jobs import ingest as jobs
-from pvlake.plans.ingest import null_profile, parse_lines, quarantine_lines
+from pvlake.plans.ingest import format_lines, null_profile, parse_lines, quarantine_lines
 from pvlake.schema import PAGEVIEW_COLUMNS
 from tests import line_rules
 from tests.oracle import assert_rows_match, duck
@@ -122,3 +122,24 @@ def test_ingest_log_folder_keeps_carriage_returns(spark, scratch):
     assert len(rows) == 3 and rows[0]["category"] == "news\r"
     with pytest.raises(Exception):
         jobs.ingest_log_folder(spark, folder, out)
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_parse_edge_lines_in_both_ansi_modes(spark, ansi):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        df = spark.createDataFrame([(line,) for line in EDGE_LINES], "line string")
+        assert [tuple(r) for r in parse_lines(df).collect()] == [line_rules.parse(line) for line in EDGE_LINES]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_rows_to_lines_and_back(spark, data_dir):
+    pageviews = spark.read.parquet(f"{data_dir}/odd/pageviews.parquet")
+    text = [f.name for f in pageviews.schema.fields if f.dataType.simpleString() == "string"]
+    expected = pageviews.select(*[F.coalesce(c, F.lit("")).alias(c) if c in text else F.col(c)
+                                  for c in pageviews.columns])
+    back = parse_lines(format_lines(pageviews))
+    assert back.columns == pageviews.columns
+    assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
