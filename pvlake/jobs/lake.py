@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pvlake.plans.breakdowns import domain_daily_traffic
 from pvlake.schema import LAKE_PARTITIONS, LAKE_SCHEMA
 from pvlake.session import scratch_path, use_utc
-from pvlake.sources.lake import read_lake
+from pvlake.sources.lake import is_stream_sink, read_lake
 
 REPORT_SCHEMA = "view_date date, domain string, views bigint, views_with_guid bigint, visitors bigint"
 # Rows per compacted file: about a few hundred MB of Parquet for page views.
@@ -72,9 +72,12 @@ def compact_lake(spark: SparkSession, lake_root: str, target_rows_per_file: int
     read).  Each partition gets ceil(rows / target_rows_per_file) files,
     rows spread over them by hash, so even a busy day is written by many
     tasks.  The staged partitions then replace the old ones in a dynamic
-    partition overwrite.
+    partition overwrite.  A streaming sink's folder is refused: its readers
+    follow the sink's commit log, not the files in the partitions.
     """
     use_utc(spark)
+    if is_stream_sink(spark, lake_root):
+        raise ValueError(f"{lake_root} is a streaming sink's folder; compact batch lakes only")
     lake = read_lake(spark, lake_root)
     counts = lake.groupBy(*LAKE_PARTITIONS).agg(F.count(F.lit(1)).alias("_rows"))
     n_partitions = counts.count()

@@ -8,6 +8,7 @@ then yields year/month/day, and a streaming sink's commit log is honoured.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,13 +34,25 @@ def spread_by_date(rows: DataFrame, files_per_partition: int | None) -> DataFram
     return rows.repartition(*[F.col(c) for c in LAKE_PARTITIONS], slot)
 
 
+def is_stream_sink(spark: SparkSession, root: str) -> bool:
+    """True when ``root`` holds a streaming file sink's commit log."""
+    try:
+        spark.read.text(f"{root.rstrip('/')}/_spark_metadata")
+    except AnalysisException:
+        return False
+    return True
+
+
 def write_lake(pageviews: DataFrame, root: str, mode: str = "append",
                files_per_partition: int | None = None) -> None:
     """Write typed page views (with or without date parts) into a partitioned lake.
 
-    The date parts come from timeCreate.  Write a batch lake to a path of its
-    own: a streaming sink's readers only see files its commit log lists.
+    The date parts come from timeCreate.  A batch lake needs a path of its
+    own: readers of a streaming sink's folder only see the files its commit
+    log lists, so writing there is refused.
     """
+    if is_stream_sink(pageviews.sparkSession, root):
+        raise ValueError(f"{root} is a streaming sink's folder; write the batch to a lake of its own")
     rows = pageviews if "year" in pageviews.columns else with_date_parts(pageviews)
     rows = rows.select(*[f.name for f in LAKE_SCHEMA.fields])
     (

@@ -13,7 +13,7 @@ from pvlake.jobs import ingest as jobs
 from pvlake.plans import ingest as ingest_plans
 from pvlake.plans import topic
 from pvlake.schema import LAKE_SCHEMA
-from pvlake.sources.lake import read_lake
+from pvlake.sources.lake import read_lake, write_lake
 from pvlake.sources.topic import replay_records
 from pvlake.streaming.ingest import start_lake_ingest
 from tests import line_rules
@@ -115,3 +115,15 @@ def test_late_arrivals_match_rules(spark, data_dir):
 def test_dedupe_matches_sql(spark, data_dir):
     tables_dir = f"{data_dir}/odd"
     assert_matches_sql(jobs.dedupe_pageviews(spark, tables_dir), tables_dir, ingest_plans.DEDUPE_PAGEVIEWS_SQL)
+
+
+def test_batch_lake_refuses_a_stream_sink_folder(spark, data_dir, scratch):
+    source = os.path.join(scratch, "records")
+    os.makedirs(source)
+    pq.write_table(pq.read_table(f"{data_dir}/sf0.001/topic_records.parquet"), os.path.join(source, "a.parquet"))
+    lake, ckpt = os.path.join(scratch, "lake"), os.path.join(scratch, "ckpt")
+    start_lake_ingest(replay_records(spark, source), lake, ckpt, available_now=True).awaitTermination()
+    pageviews = spark.read.parquet(f"{data_dir}/sf0.001/pageviews.parquet")
+    with pytest.raises(ValueError):
+        write_lake(pageviews, lake)
+    write_lake(pageviews, os.path.join(scratch, "batch-lake"))
