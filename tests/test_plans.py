@@ -54,3 +54,9 @@ def test_single_scan_reports(spark, data_dir, job, capsys):
 def test_favourite_domain_limits_rows_before_the_shuffle(spark, data_dir, capsys):
     text = plan(jobs.favourite_domain(spark, f"{data_dir}/sf0.001"), capsys)
     assert text.count("WindowGroupLimit") >= 2
+
+
+def test_sessions_split_each_visitor_by_time_bucket(spark, data_dir, capsys):
+    text = plan(jobs.visitor_sessions(spark, f"{data_dir}/sf0.001"), capsys)
+    first_shuffle = re.search(r"Arguments: hashpartitioning\(([^)]*)\)", text)
+    assert first_shuffle and "guid" in first_shuffle.group(1) and "_bucket" in first_shuffle.group(1)
