@@ -1,0 +1 @@
+"""Column expressions: lenient parsing of raw fields, time parts, referrer hosts and patterns."""
