@@ -1,11 +1,13 @@
 """Iterative graph operators on DataFrames.
 
-Both loops keep the graph in Spark and cut the lineage with a reliable
-checkpoint every round (to ``spark.checkpoint.dir``), so a lost executor
+Both loops keep the graph in Spark and cut the lineage every round by
+writing the round's result as a Parquet table under the shared
+``spark.checkpoint.dir`` and reading it back, so a lost executor
 recomputes at most one round.  (Caching instead would not do: each round
 reads the previous one twice, so the logical plan would double with every
-round.)  The driver only sees one or two numbers per round to decide
-whether to stop.
+round.)  Two tables are written in turn: a round reads the previous
+round's table and replaces the one before it.  The driver only sees one
+or two numbers per round to decide whether to stop.
 """
 
 from __future__ import annotations
@@ -13,12 +15,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pvlake.session import checkpoint_root
+from pvlake.session import scratch_path
 
 # Rounds after which a loop is considered broken rather than slow.
 MAX_ROUNDS = 10_000
 
 
+class _Tables:
+    """Written tables of one run of a loop, under the shared checkpoint folder."""
+
+    def __init__(self, df: DataFrame, name: str) -> None:
+        self.spark = df.sparkSession
+        self.base = scratch_path(self.spark, name)
+        self.rounds = 0
+
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Write a table used by every round, once."""
+        return self._write(df, f"{self.base}/{name}")
+
+    def next_round(self, df: DataFrame) -> DataFrame:
+        """Write a round's result, replacing the table of the round before the previous one."""
+        self.rounds += 1
+        return self._write(df, f"{self.base}/round-{self.rounds % 2}")
+
+    def _write(self, df: DataFrame, path: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+
 def connected_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
     """Label each node with the smallest node of its connected component.
 
@@ -31,17 +55,17 @@ def connected_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
     fall, so an unchanged sum of labels means no label changed.  Nodes
     without links are their own component.  Returns (node, component).
     """
-    checkpoint_root(nodes.sparkSession)
-    links = memberships.select("node", "hub").distinct().checkpoint()
-    labels = links.select("node", F.col("node").alias("label")).distinct().checkpoint()
+    written = _Tables(nodes, "components")
+    links = written.keep(memberships.select("node", "hub").distinct(), "links")
+    labels = written.next_round(links.select("node", F.col("node").alias("label")).distinct())
     total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
     for _ in range(MAX_ROUNDS):
         hub_min = links.join(labels, "node").groupBy("hub").agg(F.min("label").alias("_hub_label"))
         stepped = links.join(hub_min, "hub").groupBy("node").agg(F.min("_hub_label").alias("label"))
         parents = stepped.select(F.col("node").alias("_parent"), F.col("label").alias("_grand"))
-        labels = stepped.join(parents, stepped["label"] == parents["_parent"], "left").select(
+        labels = written.next_round(stepped.join(parents, stepped["label"] == parents["_parent"], "left").select(
             "node", F.least("label", F.coalesce("_grand", "label")).alias("label")
-        ).checkpoint()
+        ))
         new_total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
         if new_total == total:
             alone = nodes.select("node").distinct().join(labels, "node", "left_anti")
@@ -61,24 +85,22 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
     Returns (node, rank).
     """
     spark = edges.sparkSession
-    checkpoint_root(spark)
+    written = _Tables(edges, "pagerank")
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
-    moves = (
-        edges.join(out_weight, "src")
-        .select("src", "dst", (F.col("weight") / F.col("_out")).alias("_share"))
-        .checkpoint()
+    moves = written.keep(
+        edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("_share")),
+        "moves",
     )
     ends = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
     sources = out_weight.select(F.col("src").alias("node"), F.lit(False).alias("_sink"))
-    nodes = (
-        ends.join(sources, "node", "left")
-        .select("node", F.coalesce("_sink", F.lit(True)).alias("_sink"))
-        .checkpoint()
+    nodes = written.keep(
+        ends.join(sources, "node", "left").select("node", F.coalesce("_sink", F.lit(True)).alias("_sink")),
+        "nodes",
     )
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "node string, rank double")
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
+    ranks = written.next_round(nodes.withColumn("rank", F.lit(1.0 / n)))
     sink_mass = ranks.where("_sink").agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(MAX_ROUNDS):
         inflow = (
@@ -86,10 +108,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
             .groupBy("dst").agg(F.sum(F.col("rank") * F.col("_share")).alias("_in"))
         )
         new_rank = (1 - damping) / n + damping * (F.coalesce(F.col("_in"), F.lit(0.0)) + sink_mass / n)
-        stepped = (
+        stepped = written.next_round(
             ranks.join(inflow, ranks["node"] == inflow["dst"], "left")
             .select("node", "_sink", F.col("rank").alias("_old"), new_rank.alias("rank"))
-            .checkpoint()
         )
         moved, sink_mass = stepped.agg(
             F.sum(F.abs(F.col("rank") - F.col("_old"))),
