@@ -74,25 +74,48 @@ def _co_visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield _count_pairs(carry)
 
 
+# Pair codes held before they are reduced to (pair, count): bounds task memory.
+PAIR_CHUNK = 4_000_000
+
+
+def _merge_counts(pairs: np.ndarray, counts: np.ndarray, codes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Fold a list of pair codes into running (pair, count) arrays."""
+    new_pairs, new_counts = np.unique(np.concatenate(codes), return_counts=True)
+    all_pairs = np.concatenate([pairs, new_pairs])
+    all_counts = np.concatenate([counts, new_counts])
+    merged, index = np.unique(all_pairs, return_inverse=True)
+    return merged, np.bincount(index, weights=all_counts, minlength=len(merged)).astype(np.int64)
+
+
 def _count_pairs(rows: pd.DataFrame) -> pd.DataFrame:
     empty = pd.DataFrame({"domain_a": pd.Series([], dtype=object), "domain_b": pd.Series([], dtype=object),
                           "shared": pd.Series([], dtype="int64")})
     if rows.empty:
         return empty
     codes, names = pd.factorize(rows["domain"], sort=True)
-    keys = []
+    width = len(names)
+    pairs = np.empty(0, dtype=np.int64)
+    counts = np.empty(0, dtype=np.int64)
+    pending: list[np.ndarray] = []
+    held = 0
     for idx in rows.groupby("guid", sort=False).indices.values():
         c = np.unique(codes[idx])
-        if len(c) > 1:
-            a, b = np.triu_indices(len(c), 1)
-            keys.append(c[a].astype(np.int64) * len(names) + c[b])
-    if not keys:
+        if len(c) < 2:
+            continue
+        a, b = np.triu_indices(len(c), 1)
+        pending.append(c[a].astype(np.int64) * width + c[b])
+        held += len(a)
+        if held >= PAIR_CHUNK:
+            pairs, counts = _merge_counts(pairs, counts, pending)
+            pending, held = [], 0
+    if pending:
+        pairs, counts = _merge_counts(pairs, counts, pending)
+    if not len(pairs):
         return empty
-    pair, shared = np.unique(np.concatenate(keys), return_counts=True)
     return pd.DataFrame({
-        "domain_a": names[pair // len(names)],
-        "domain_b": names[pair % len(names)],
-        "shared": shared.astype("int64"),
+        "domain_a": names[pairs // width],
+        "domain_b": names[pairs % width],
+        "shared": counts,
     })
 
 
