@@ -90,3 +90,16 @@ def test_pagerank_matches_power_iteration(spark, data_dir):
 def test_domain_overlap_matches_sql(spark, data_dir, folder):
     tables_dir = f"{data_dir}/{folder}"
     assert_matches_sql(jobs.domain_overlap(spark, tables_dir), tables_dir, graphs.DOMAIN_OVERLAP_SQL)
+
+
+def test_co_visits_join_a_visitor_split_across_batches():
+    import pandas as pd
+
+    batches = [
+        pd.DataFrame({"guid": [1, 1, 2], "domain": ["a", "b", "a"]}),
+        pd.DataFrame({"guid": [2, 2, 3], "domain": ["b", "c", "a"]}),
+        pd.DataFrame({"guid": [3], "domain": ["c"]}),
+    ]
+    out = pd.concat(list(graphs._co_visits(iter(batches))))
+    got = out.groupby(["domain_a", "domain_b"])["shared"].sum().to_dict()
+    assert got == {("a", "b"): 2, ("a", "c"): 2, ("b", "c"): 1}
