@@ -24,6 +24,7 @@ def test_upsert_and_ingest_commands(spark, data_dir, scratch):
     folder = os.path.join(scratch, "logs")
     os.makedirs(folder)
     with open(os.path.join(folder, "a.log"), "w") as f:
+        # A made-up log line and a blank line.
         f.write("2024-03-05 01:02:03" + "\t1" * 23 + "\n\n")
     main(["ingest-logs", "--folder", folder, "--output", os.path.join(scratch, "pv"),
           "--quarantine", os.path.join(scratch, "bad")])

@@ -55,6 +55,7 @@ def test_null_profile_matches_rules(spark, data_dir):
     assert_rows_match([tuple(r) for r in got.collect()], expected)
 
 
+# Raw lines made up for the test: odd widths, blank, padded, signed and junk fields.
 EDGE_LINES = [
     "\t".join(["2024-03-05 01:02:03"] + [str(i) for i in range(1, 30)]),  # 30 fields
     "\t".join(["2024-03-05", "", "7"] + ["x"] * 17),  # 20 fields: no category
@@ -111,6 +112,7 @@ def test_publish_records_are_exact_bytes(spark, data_dir):
 def test_ingest_log_folder_keeps_carriage_returns(spark, scratch):
     folder = os.path.join(scratch, "logs")
     os.makedirs(folder)
+    # Made-up lines: one full line ending in a carriage return, a blank one and junk.
     lines = ["\t".join(["2024-03-05 01:02:03"] + ["1"] * 22 + ["news\r"]), "", "junk"]
     with open(os.path.join(folder, "a.log"), "w", newline="") as f:
         f.write("\n".join(lines) + "\n")

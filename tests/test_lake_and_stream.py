@@ -69,6 +69,7 @@ def test_stream_restart_writes_each_record_once(spark, data_dir, scratch):
     assert read_lake(spark, lake).count() == half
     # A late view, a month before the rest, arriving in the second file.
     late = table.slice(half).to_pylist()
+    # A made-up payload for a view a month before the rest.
     late[0]["value"] = ("2024-02-01 00:00:00" + "\t" * 23 + "late").encode()
     pq.write_table(pa.Table.from_pylist(late, schema=table.schema), os.path.join(source, "part-1.parquet"))
     run()

@@ -104,6 +104,7 @@ def test_session_gap_boundary_and_closed_sessions(spark, scratch):
     t0 = dt.datetime(2024, 3, 1)
     times = [t0, t0 + dt.timedelta(seconds=1800), t0 + dt.timedelta(seconds=3600, microseconds=1),
              t0 + dt.timedelta(hours=5)]
+    # Made-up payloads: one visitor (guid 42) at chosen times.
     lines = [(f"{t.isoformat(sep=' ')}" + "\t" * 13 + "42" + "\t" * 10).encode() for t in times]
     table = spark.createDataFrame(
         [("pageview-raw", 0, i, t0, 0, None, v) for i, v in enumerate(lines)],
