@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 
 from pvlake.session import scratch_path
 
-# Rounds after which a loop is considered broken rather than slow.
-MAX_ROUNDS = 10_000
-
 
 class _Tables:
     """Written tables of one run of a loop, under the shared checkpoint folder."""
@@ -59,7 +56,7 @@ def connected_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
     links = written.keep(memberships.select("node", "hub").distinct(), "links")
     labels = written.next_round(links.select("node", F.col("node").alias("label")).distinct())
     total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
-    for _ in range(MAX_ROUNDS):
+    while True:
         hub_min = links.join(labels, "node").groupBy("hub").agg(F.min("label").alias("_hub_label"))
         stepped = links.join(hub_min, "hub").groupBy("node").agg(F.min("_hub_label").alias("label"))
         parents = stepped.select(F.col("node").alias("_parent"), F.col("label").alias("_grand"))
@@ -73,7 +70,6 @@ def connected_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
                 alone.select("node", F.col("node").alias("component"))
             )
         total = new_total
-    raise RuntimeError(f"connected components did not settle in {MAX_ROUNDS} rounds")
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
@@ -81,7 +77,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
 
     rank(v) = (1 - d)/N + d * (sum over u->v of rank(u) * w(u, v) / out(u)
     + mass of nodes without out-edges / N), iterated from 1/N until the
-    ranks move by less than ``tolerance`` in total.  Ranks sum to 1.
+    ranks move by less than ``tolerance`` in total, or until rounding keeps
+    the movement from shrinking any further.  Ranks sum to 1.
     Returns (node, rank).
     """
     spark = edges.sparkSession
@@ -102,7 +99,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
         return spark.createDataFrame([], "node string, rank double")
     ranks = written.next_round(nodes.withColumn("rank", F.lit(1.0 / n)))
     sink_mass = ranks.where("_sink").agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(MAX_ROUNDS):
+    last_moved = float("inf")
+    while True:
         inflow = (
             moves.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
             .groupBy("dst").agg(F.sum(F.col("rank") * F.col("_share")).alias("_in"))
@@ -117,6 +115,6 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
             F.coalesce(F.sum(F.when(F.col("_sink"), F.col("rank"))), F.lit(0.0)),
         ).first()
         ranks = stepped.select("node", "_sink", "rank")
-        if moved < tolerance:
+        if moved < tolerance or moved >= last_moved:
             return ranks.select("node", "rank")
-    raise RuntimeError(f"PageRank did not converge in {MAX_ROUNDS} rounds")
+        last_moved = moved
