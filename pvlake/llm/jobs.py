@@ -7,10 +7,12 @@ Each job takes a session and the folder with the tables ``documents``
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pvlake.llm import decontaminate, mixing, quality, secrets, simhash
+from pvlake.llm import decontaminate, mixing, quality, repeats, secrets, simhash, token_counts
 from pvlake.session import scratch_path
 from pvlake.sources.tables import read_table
 
@@ -22,6 +24,19 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.select("doc_id", F.explode(found).alias("leak")).select("doc_id", "leak.*")
 
 
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without its 200-byte strings that occur elsewhere too.
+
+    Returns doc_id, n_bytes, n_removed, n_spans and the SHA-256 of the bytes kept.
+    """
+    cut = repeats.remove_repeats(read_table(spark, tables_dir, "documents"), length=200)
+    size = lambda name: F.length(name).cast("long")
+    return cut.select(
+        "doc_id", size("data").alias("n_bytes"), (size("data") - size("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a weighted mixture takes from each document.
 
@@ -68,6 +83,17 @@ def secret_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def token_lengths(spark: SparkSession, tables_dir: str, ranks_file: str | None = None) -> DataFrame:
+    """Documents and tokens of the corpus for every context limit.
+
+    ``ranks_file`` is a byte-pair rank file, by default the one in the
+    folder that the environment variable TOKENIZER_DIR names.
+    """
+    ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    docs = read_table(spark, tables_dir, "documents")
+    return token_counts.length_histogram(docs.select(token_counts.token_count(ranks_file)("text").alias("n_tokens")))
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's SimHash in hex and the least doc_id of its group: doc_id, fingerprint, component_id."""
     groups = simhash.near_duplicates(read_table(spark, tables_dir, "documents"), shingle=3, most=2)

@@ -117,7 +117,7 @@ def _permuted(index: pa.Array, size: pa.Array, seed: pa.Array) -> pa.Array:
 
 def draw(targets: DataFrame, seed: int) -> DataFrame:
     """Output slots (shard, slot, key, block) for the sources of ``source_targets``."""
-    slots = F.round(F.col("target") / BLOCK_WORDS).cast("long")
+    slots = F.coalesce(F.round(F.col("target") / F.col("source_size") * F.col("blocks")), F.lit(0)).cast("long")
     shards = F.ceil(F.sum("slots").over(Window.partitionBy()) / SHARD_BLOCKS)
     sources = targets.withColumn("slots", slots).withColumn("shards", shards).where("slots > 0")
     runs = sources.select("*", F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / SHARD_BLOCKS))).alias("run"))

@@ -14,7 +14,7 @@ import pyarrow as pa
 PIECE = 1 << 19
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_BYTE_CODES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
+BYTE_CODES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
 
 
 def powers(base: int, n: int) -> np.ndarray:
@@ -24,8 +24,8 @@ def powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-_UP = powers(int(_STEP), PIECE + 1)
-_DOWN = powers(pow(int(_STEP), -1, 2**64), PIECE + 1)
+UP = powers(int(_STEP), PIECE + 1)
+DOWN = powers(pow(int(_STEP), -1, 2**64), PIECE + 1)
 
 # Byte classes: ASCII white space; and everything but ASCII letters, digits and non-ASCII bytes.
 SPACES = np.zeros(256, bool)
@@ -71,12 +71,12 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray) -> tuple
         if last[done] - at > PIECE:
             hashes[done] = _long_word(data[at : last[done]])
         else:
-            codes = _BYTE_CODES[data[at : last[upto - 1]]]
-            codes *= _UP[: len(codes)]
+            codes = BYTE_CODES[data[at : last[upto - 1]]]
+            codes *= UP[: len(codes)]
             sums = np.zeros(len(codes) + 1, np.uint64)
             np.cumsum(codes, out=sums[1:])
             a, b = first[done:upto] - at, last[done:upto] - at
-            hashes[done:upto] = (sums[b] - sums[a]) * _DOWN[a]
+            hashes[done:upto] = (sums[b] - sums[a]) * DOWN[a]
         done = upto
     return mix(hashes), np.searchsorted(first, offsets)
 
@@ -96,8 +96,8 @@ def _long_word(word: np.ndarray) -> np.uint64:
     """The same hash for a word longer than a piece."""
     total, scale = 0, 1
     for at in range(0, len(word), PIECE):
-        part = _BYTE_CODES[word[at : at + PIECE]]
-        total = (total + int(np.sum(part * _UP[: len(part)], dtype=np.uint64)) * scale) % 2**64
+        part = BYTE_CODES[word[at : at + PIECE]]
+        total = (total + int(np.sum(part * UP[: len(part)], dtype=np.uint64)) * scale) % 2**64
         scale = scale * pow(int(_STEP), PIECE, 2**64) % 2**64
     return np.uint64(total)
 
