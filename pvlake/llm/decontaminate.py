@@ -73,8 +73,8 @@ def _documents_with(docs: DataFrame, grams: np.ndarray) -> np.ndarray:
 
     def count(batches):
         counts = np.zeros(len(grams), np.int64)
-        for batch in batches:
-            hashes, firsts = _normal_words(batch.column(0))
+        for texts in (part for batch in batches for part in words.in_pieces(batch.column(0))):
+            hashes, firsts = _normal_words(texts)
             at, which = _grams_of(hashes, firsts, wanted)
             doc = np.searchsorted(firsts, at, "right")
             counts += np.bincount(np.unique(doc * len(grams) + which) % len(grams), minlength=len(grams))
@@ -144,18 +144,21 @@ def _finder(docs: DataFrame, ids: list, texts: pa.Array) -> callable:
     seeds = Grams(np.array(sorted(places), np.uint64))
     places = [sorted(places[seed]) for seed in seeds.hashes]
 
-    @F.arrow_udf(LEAKS)
-    def find(texts: pa.Array) -> pa.Array:
+    def leaks_in(texts: pa.Array) -> list[list[dict]]:
         hashes, firsts = _normal_words(texts)
         near = defaultdict(lambda: defaultdict(list))
         at, which = _grams_of(hashes, firsts, seeds)
         for p, doc, seed in zip(at.tolist(), (np.searchsorted(firsts, at, "right") - 1).tolist(), which.tolist()):
             for number, offset in places[seed]:
                 near[doc][number].append(p - int(firsts[doc]) - offset)
-        rows = [
+        return [
             _leaks_of(hashes[firsts[i] : firsts[i + 1]], near[i], items) if i in near else []
             for i in range(len(texts))
         ]
+
+    @F.arrow_udf(LEAKS)
+    def find(texts: pa.Array) -> pa.Array:
+        rows = [row for part in words.in_pieces(texts) for row in leaks_in(part)]
         leak = [("item_id", pa.int64()), ("score", pa.float64()), ("first_word", pa.int32()), ("end_word", pa.int32())]
         return pa.array(rows, pa.list_(pa.struct(leak)))
 

@@ -11,6 +11,7 @@ two fingerprints is corrected for bits that agree by chance.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -78,12 +79,14 @@ def fingerprint(text: Column) -> Column:
     """The packed fingerprint of a text: an array of longs. Equal texts have equal ones."""
     ordered = F.sort_array(shingle_hashes(text))
     first = lambda codes: F.filter(codes, lambda v, i: (i == 0) | (_bin(v) != _bin(F.get(codes, i - 1))))
-    low = (1 << KEPT_BITS) - 1
-    push = lambda packed, v: F.shiftleft(packed, KEPT_BITS).bitwiseOR(v.bitwiseAND(F.lit(low)))
-    pack = lambda bins: F.transform(
-        F.sequence(F.lit(1), F.lit(BINS), F.lit(PER_LONG)),
-        lambda at: F.aggregate(F.slice(bins, at, PER_LONG), F.lit(0).cast("long"), push),
-    )
+
+
+    def packed(bins: Column, at: Column) -> Column:
+        kept = [F.get(bins, at + i).bitwiseAND(F.lit((1 << KEPT_BITS) - 1)) for i in range(PER_LONG)]
+        return reduce(lambda word, low: F.shiftleft(word, KEPT_BITS).bitwiseOR(low), kept)
+
+    starts = F.sequence(F.lit(0), F.lit(BINS - PER_LONG), F.lit(PER_LONG))
+    pack = lambda bins: F.transform(starts, lambda at: packed(bins, at))
     return _let(_densified(_let(ordered, first)), pack)
 
 

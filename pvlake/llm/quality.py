@@ -47,12 +47,21 @@ def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes & last, (words.ngrams(hashes, 2) & last) + np.uint64(BUCKETS), firsts
 
 
+def _text_pieces(batches):
+    """Texts and their flags, a bounded slice at a time."""
+    for batch in batches:
+        at = 0
+        for texts in words.in_pieces(batch.column(0)):
+            yield texts, batch.column(1).slice(at, len(texts))
+            at += len(texts)
+
+
 def _bucket_counts(batches):
     """Count a task's buckets over all texts and over the target's."""
     counts = np.zeros((2, 2 * BUCKETS), np.int64)
-    for batch in batches:
-        single, pair, firsts = _buckets(batch.column(0))
-        target = np.repeat(np.asarray(batch.column(1).fill_null(False)), np.diff(firsts))
+    for texts, target in _text_pieces(batches):
+        single, pair, firsts = _buckets(texts)
+        target = np.repeat(np.asarray(target.fill_null(False)), np.diff(firsts))
         whole = words.whole_ngrams(firsts, 2)
         for found, keep in ((single, np.ones(len(single), bool)), (pair, whole)):
             counts[0] += np.bincount(found[keep], minlength=2 * BUCKETS)
@@ -80,14 +89,17 @@ def log_weight(model: Model) -> callable:
     """A column function: the log importance weight of a text."""
     table = model.log_ratio
 
-    @F.arrow_udf("double")
-    def weigh(texts: pa.Array) -> pa.Array:
+    def weights(texts: pa.Array) -> np.ndarray:
         single, pair, firsts = _buckets(texts)
         total = np.zeros(len(texts))
         for found, ends in ((single, firsts[1:]), (pair, np.maximum(firsts[1:] - 1, firsts[:-1]))):
             sums = np.concatenate([[0.0], np.cumsum(table[found])])
             total += sums[np.minimum(ends, len(found))] - sums[np.minimum(firsts[:-1], len(found))]
-        return pa.array(total * COMMON_LENGTH / np.maximum(np.diff(firsts), 1))
+        return total * COMMON_LENGTH / np.maximum(np.diff(firsts), 1)
+
+    @F.arrow_udf("double")
+    def weigh(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([weights(part) for part in words.in_pieces(texts)]))
 
     return weigh
 

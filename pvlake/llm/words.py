@@ -7,8 +7,11 @@ memory follows the batch and not the longest text.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Bytes hashed at once.
 PIECE = 1 << 19
@@ -49,6 +52,17 @@ def column_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def in_pieces(texts: pa.Array, size: int = PIECE) -> Iterator[pa.Array]:
+    """The texts in slices of about ``size`` bytes, at least one text each, so that work arrays stay small."""
+    ends = np.cumsum(np.asarray(pc.binary_length(texts).fill_null(0), np.int64)) if len(texts) else np.zeros(1)
+    at = 0
+    while at < len(texts) or at == 0:
+        done = ends[at - 1] if at else 0
+        upto = max(at + 1, int(np.searchsorted(ends, done + size, "right")))
+        yield texts.slice(at, upto - at)
+        at = upto
+
+
 def hash_words(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each word's 64-bit hash, and the index of each text's first word (one more entry at the end).
 
@@ -83,6 +97,10 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray) -> tuple
 
 def count_words(texts: pa.Array) -> np.ndarray:
     """Words (runs without ASCII white space) in each text; null texts have none."""
+    return np.concatenate([_count_piece(part) for part in in_pieces(texts)])
+
+
+def _count_piece(texts: pa.Array) -> np.ndarray:
     data, offsets = column_bytes(texts)
     inside = ~SPACES[data]
     starts = inside.copy()
