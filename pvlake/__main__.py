@@ -15,7 +15,7 @@ or, where the session's master comes from ``spark-defaults.conf``, run
     traffic-reports --lake hdfs:///lake --output hdfs:///reports/traffic
     visitor-reports --table hdfs:///tables/pageviews --output hdfs:///reports/visitors
     report shared_ips --tables hdfs:///tables --output hdfs:///reports/shared_ips
-    compact-lake    --lake hdfs:///lake-batch
+    compact-lake    --lake hdfs:///lake-batch --output hdfs:///lake-compact
     upsert-days     --tables hdfs:///tables --report hdfs:///reports/daily 2024-03-05 2024-03-06
 """
 
@@ -28,7 +28,7 @@ from pvlake.jobs import ingest, lake, report_runs, reports
 from pvlake.session import build_session
 from pvlake.sources import tables
 from pvlake.sources.sinks import write_parquet
-from pvlake.streaming.ingest import start_topic_ingest
+from pvlake.streaming.ingest import DEFAULT_FILES_PER_DATE, start_topic_ingest
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -51,6 +51,7 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--lake", required=True)
     s.add_argument("--checkpoint", required=True)
     s.add_argument("--trigger", default="1 minute")
+    s.add_argument("--files-per-date", type=int, default=DEFAULT_FILES_PER_DATE)
 
     s = sub.add_parser("backfill-lake", help="append a page-view table to a batch lake")
     s.add_argument("--table", required=True)
@@ -70,8 +71,9 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--tables", required=True)
     s.add_argument("--output", required=True)
 
-    s = sub.add_parser("compact-lake", help="rewrite each date partition of a batch lake into few files")
+    s = sub.add_parser("compact-lake", help="write a batch lake anew with few files per date partition")
     s.add_argument("--lake", required=True)
+    s.add_argument("--output", required=True)
 
     s = sub.add_parser("upsert-days", help="replace the given days in the daily per-domain report")
     s.add_argument("--tables", required=True)
@@ -92,7 +94,7 @@ def main(argv: list[str] | None = None) -> None:
         ingest.publish_log_folder(spark, args.folder, args.brokers, args.topic)
     elif args.command == "ingest-topic":
         start_topic_ingest(spark, args.brokers, args.topic, args.lake, args.checkpoint,
-                           trigger=args.trigger).awaitTermination()
+                           trigger=args.trigger, files_per_date=args.files_per_date).awaitTermination()
     elif args.command == "backfill-lake":
         ingest.backfill_lake(spark, args.table, args.lake, args.files_per_partition)
     elif args.command == "traffic-reports":
@@ -105,7 +107,7 @@ def main(argv: list[str] | None = None) -> None:
             raise SystemExit(f"unknown report {args.name!r}")
         write_parquet(job(spark, args.tables), args.output)
     elif args.command == "compact-lake":
-        lake.compact_lake(spark, args.lake)
+        lake.compact_lake(spark, args.lake, args.output)
     elif args.command == "upsert-days":
         lake.merge_daily_traffic(tables.pageviews(spark, args.tables), args.report, args.days)
 

@@ -19,6 +19,10 @@ EDGE_CHARS = "".join(chr(c) for c in [*range(0x00, 0x21), *range(0x7F, 0xA0)])
 
 # An optional sign and digits, optionally a point and more digits.  A bare
 # fraction such as ".5" is allowed and reads as 0.
+# A full date, then optionally a time with seconds, fraction and offset.
+TIMESTAMP_PATTERN = (
+    r"^\d{4}-\d{1,2}-\d{1,2}([ T]\d{1,2}:\d{1,2}(:\d{1,2}(\.\d+)?)?(Z|[+-]\d{1,2}(:?\d{2})?)?)?$"
+)
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
@@ -57,10 +61,10 @@ def lenient_timestamp(value: Column) -> Column:
     """Parse an ISO 8601 date or date-time, with optional fraction and offset.
 
     Times without an offset are read in the session time zone (UTC for the
-    jobs in this package).  Epoch numbers, day-first dates and impossible
-    dates are NULL.
+    jobs in this package).  Times without a full date, epoch numbers, named
+    zones, day-first dates and impossible dates are NULL.
     """
-    return value.try_cast(T.TimestampType())
+    return F.when(trim_edges(value).rlike(TIMESTAMP_PATTERN), value.try_cast(T.TimestampType()))
 
 
 def parse_value(value: Column, dtype: T.DataType) -> Column:

@@ -1,9 +1,8 @@
 """Lake upkeep: per-day report upserts and small-file compaction.
 
-Both rewrite whole date partitions with Spark's dynamic partition
-overwrite: only the partitions present in the new data are replaced, each
-by renaming freshly written files into place at job commit, so a rerun of
-a day replaces that day and leaves every other day alone.
+The upsert replaces whole days of a report table and leaves every other
+day alone. Compaction writes a new lake beside the old one, so readers
+move from all old files to all new ones by changing the path.
 """
 
 from __future__ import annotations
@@ -14,25 +13,22 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pvlake.functions.time import view_date
 from pvlake.plans.breakdowns import domain_daily_traffic
 from pvlake.schema import LAKE_PARTITIONS, LAKE_SCHEMA
-from pvlake.session import scratch_path, use_utc
+from pvlake.session import use_utc
 from pvlake.sources.lake import is_stream_sink, read_lake
 
 REPORT_SCHEMA = "view_date date, domain string, views bigint, views_with_guid bigint, visitors bigint"
 # Rows per compacted file: about a few hundred MB of Parquet for page views.
 TARGET_ROWS_PER_FILE = 2_000_000
-# Most date partitions whose file counts are broadcast to the compaction tasks.
-MAX_PARTITIONS = 1_000_000
 
 
 def _on_days(ts: Column, days: Iterable[dt.date]) -> Column:
-    """True when ``ts`` falls on one of ``days`` (UTC); written as time ranges so it reaches the scan."""
-    cond = F.lit(False)
-    for day in sorted(set(days)):
-        start = dt.datetime(day.year, day.month, day.day)
-        cond = cond | ((ts >= F.lit(start)) & (ts < F.lit(start + dt.timedelta(days=1))))
-    return cond
+    """True when ``ts`` falls on one of ``days`` (UTC); the time range they span reaches the scan."""
+    days = sorted(set(days))
+    start, end = (dt.datetime(day.year, day.month, day.day) for day in (days[0], days[-1] + dt.timedelta(days=1)))
+    return (ts >= F.lit(start)) & (ts < F.lit(end)) & view_date(ts).isin(days)
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -50,54 +46,57 @@ def merge_daily_traffic(pageviews: DataFrame, table_path: str, days: Iterable[dt
     The table at ``table_path`` is partitioned by ``view_date``; running a
     day twice leaves it as after one run, and other days are untouched.
     """
-    use_utc(pageviews.sparkSession)
-    days = list(days)
+    spark = use_utc(pageviews.sparkSession)
+    days = sorted(set(days))
+    if not days:
+        return
     rows = domain_daily_traffic(pageviews.where(_on_days(F.col("timeCreate"), days)))
-    _overwrite_partitions(rows.select("domain", "views", "views_with_guid", "visitors", "view_date"),
-                          table_path, ["view_date"])
+    # A row without views marks each day, so that a day whose views are gone is replaced too.
+    marks = spark.createDataFrame([(day, None, 0, 0, 0) for day in days], REPORT_SCHEMA)
+    _overwrite_partitions(
+        rows.unionByName(marks).select("domain", "views", "views_with_guid", "visitors", "view_date"),
+        table_path, ["view_date"],
+    )
 
 
 def read_daily_traffic(spark: SparkSession, table_path: str) -> DataFrame:
     """The standing per-day, per-domain report table."""
-    return spark.read.schema(REPORT_SCHEMA).parquet(table_path).select(
+    return spark.read.schema(REPORT_SCHEMA).parquet(table_path).where("views > 0").select(
         "view_date", "domain", "views", "views_with_guid", "visitors"
     )
 
 
-def compact_lake(spark: SparkSession, lake_root: str, target_rows_per_file: int = TARGET_ROWS_PER_FILE) -> None:
-    """Rewrite every date partition of a batch lake into few large files, rows unchanged.
+def compact_lake(spark: SparkSession, lake_root: str, output_root: str,
+                 target_rows_per_file: int = TARGET_ROWS_PER_FILE) -> None:
+    """Write a batch lake's rows as a new lake of few large files per date partition.
 
-    The lake is first copied, already regrouped, to a staging folder under
-    the shared checkpoint folder (a lake cannot be overwritten while it is
-    read).  Each partition gets ceil(rows / target_rows_per_file) files,
-    rows spread over them by hash, so even a busy day is written by many
-    tasks.  The staged partitions then replace the old ones in a dynamic
-    partition overwrite.  A streaming sink's folder is refused: its readers
-    follow the sink's commit log, not the files in the partitions.
+    Each partition gets ceil(rows / target_rows_per_file) files, rows spread
+    over them by hash, so even a busy day is written by many tasks. The old
+    lake stays as it is. Fails if ``output_root`` exists, or if the old lake
+    changed while it was read: the new one then lacks rows and must not be
+    used. A streaming sink's folder is refused, since its readers follow the
+    sink's commit log and not the files in the partitions.
     """
     use_utc(spark)
     if is_stream_sink(spark, lake_root):
         raise ValueError(f"{lake_root} is a streaming sink's folder; compact batch lakes only")
     lake = read_lake(spark, lake_root)
     counts = lake.groupBy(*LAKE_PARTITIONS).agg(F.count(F.lit(1)).alias("_rows"))
-    n_partitions = counts.count()
-    if n_partitions > MAX_PARTITIONS:
-        raise ValueError(f"{n_partitions} date partitions; at most {MAX_PARTITIONS} are supported")
     files = counts.select(
         *[F.col(c).alias(f"_{c}") for c in LAKE_PARTITIONS],
         F.ceil(F.col("_rows") / F.lit(target_rows_per_file)).alias("_files"),
     )
     columns = [f.name for f in LAKE_SCHEMA.fields]
     slot = F.pmod(F.xxhash64(*columns), F.col("_files"))
-    regrouped = (
-        lake.join(F.broadcast(files), [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in LAKE_PARTITIONS])
+    (
+        lake.join(files, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in LAKE_PARTITIONS])
         .select(*columns, slot.alias("_slot"))
         .repartition(*[F.col(c) for c in LAKE_PARTITIONS], F.col("_slot"))
         .drop("_slot")
+        .write.partitionBy(*LAKE_PARTITIONS).parquet(output_root)
     )
-    staging = scratch_path(spark, "compaction")
-    regrouped.write.partitionBy(*LAKE_PARTITIONS).parquet(staging)
-    _overwrite_partitions(read_lake(spark, staging), lake_root, LAKE_PARTITIONS)
+    if set(read_lake(spark, lake_root).inputFiles()) != set(lake.inputFiles()):
+        raise RuntimeError(f"{lake_root} changed during compaction; discard {output_root} and run again")
 
 
 def files_per_partition(spark: SparkSession, lake_root: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pvlake.plans import traffic, visitors
 from pvlake.session import checkpoint_root, scratch_path, use_utc
 from pvlake.sources import tables
 from pvlake.sources.lake import read_lake
-from pvlake.sources.sinks import write_csv, write_parquet
+from pvlake.sources.sinks import path_exists, write_csv, write_parquet
 
 TRAFFIC_FOLDERS = ("topDomainByGuid", "topLocationByGuid", "GGFBRate")
 VISITOR_FOLDERS = ("exe1", "exe2", "exe3")
@@ -75,8 +75,11 @@ def run_traffic_reports(spark: SparkSession, lake_root: str, output_dir: str) ->
 def write_visitor_reports(pageviews: DataFrame, output_dir: str) -> None:
     """Write favourite domains, shared IPs and young cookies as Parquet folders exe1..exe3.
 
-    Fails if an output folder already exists.
+    Fails before writing anything if an output folder already exists.
     """
+    for name in VISITOR_FOLDERS:
+        if path_exists(pageviews.sparkSession, f"{output_dir}/{name}"):
+            raise FileExistsError(f"{output_dir}/{name}")
     write_parquet(visitors.favourite_domain(pageviews), f"{output_dir}/{VISITOR_FOLDERS[0]}")
     write_parquet(visitors.shared_ips(pageviews), f"{output_dir}/{VISITOR_FOLDERS[1]}")
     write_parquet(visitors.young_cookies(pageviews), f"{output_dir}/{VISITOR_FOLDERS[2]}")
@@ -104,7 +107,7 @@ def run_visitor_reports_csv(spark: SparkSession, lake_root: str, output_dir: str
     use_utc(spark)
     pageviews = read_lake(spark, lake_root)
     write_csv(visitors.favourite_domain(pageviews), f"{output_dir}/{VISITOR_FOLDERS[0]}")
-    write_csv(visitors.shared_ips(pageviews).coalesce(1), f"{output_dir}/{VISITOR_FOLDERS[1]}")
+    write_csv(visitors.shared_ips(pageviews), f"{output_dir}/{VISITOR_FOLDERS[1]}")
     write_csv(visitors.young_cookies(pageviews), f"{output_dir}/{VISITOR_FOLDERS[2]}")
 
 

@@ -47,15 +47,14 @@ def rolling_active_visitors(pageviews: DataFrame, windows: tuple[int, int] = (7,
             F.struct(end(month).alias("d"), F.lit(0).alias("w"), F.lit(-1).alias("m")),
         ))
     )
-    by_date = marks.groupBy("d").agg(F.sum("w").alias("w"), F.sum("m").alias("m"))
+    by_date = marks.groupBy("d").agg(F.sum("w").alias("w"), F.sum("m").alias("m"), F.count_if(F.col("w") > 0).alias("dau"))
     running = Window.orderBy("d").rowsBetween(Window.unboundedPreceding, 0)
     rolling = by_date.select(
-        F.col("d").alias("view_date"),
+        F.col("d").alias("view_date"), "dau",
         F.sum("w").over(running).alias("wau"),
         F.sum("m").over(running).alias("mau"),
     )
-    dau = days.groupBy("view_date").agg(F.count(F.lit(1)).alias("dau"))
-    return dau.join(rolling, "view_date").select(
+    return rolling.where("dau > 0").select(
         "view_date", "dau", F.col("wau").cast("long"), F.col("mau").cast("long")
     )
 

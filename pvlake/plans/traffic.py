@@ -17,13 +17,6 @@ from pvlake.functions.referrer import SEARCH_AND_SOCIAL, matches, referer_host
 from pvlake.functions.time import view_date
 from pvlake.operators.ranking import top_k, top_k_per_group
 
-# Above this many labels, a mapping table is matched with a broadcast join
-# instead of one conditional count per label.
-INLINE_SOURCE_LIMIT = 64
-# Largest mapping table matched at all: each page view is tested against
-# every pattern, so the table must stay small.
-MAX_SOURCES = 100_000
-
 
 def _guid_count(distinct: bool) -> Column:
     return F.count_distinct("guid") if distinct else F.count("guid")
@@ -84,26 +77,18 @@ def referrer_share(pageviews: DataFrame, sources: list[tuple[str, str]] | None =
 def referrer_share_by_source(pageviews: DataFrame, sources: DataFrame) -> DataFrame:
     """Matching views and their percentage for every row of a label/pattern table.
 
-    A small mapping table becomes one conditional count per label in a
-    single scan.  A larger one (size checked) is broadcast and matched with
-    a join whose condition is the pattern, then counted per label.
+    Views are first counted per distinct referer, so that each pattern is
+    tested once against each address and not against every view. Repeated
+    labels keep their own patterns; a NULL pattern matches nothing.
     """
-    head = sources.select("source", "pattern").take(INLINE_SOURCE_LIMIT + 1)
-    if len(head) <= INLINE_SOURCE_LIMIT:
-        counts = _source_counts(pageviews, [(r["source"], r["pattern"]) for r in head])
-        return counts.select("source", "views", percentage(F.col("views"), F.col("total")).alias("rate"))
-    n_sources = sources.count()
-    if n_sources > MAX_SOURCES:
-        raise ValueError(f"{n_sources} referrer patterns; at most {MAX_SOURCES} are supported")
     total = pageviews.agg(F.count(F.lit(1))).scalar()
-    labels = F.broadcast(sources.select("source", "pattern"))
+    addresses = pageviews.where("referer IS NOT NULL").groupBy("referer").agg(F.count(F.lit(1)).alias("_views"))
     hits = (
-        pageviews.select("referer")
-        .join(labels, F.expr("referer rlike pattern"))
-        .groupBy("source").agg(F.count(F.lit(1)).alias("views"))
+        addresses.join(sources.select("pattern").distinct(), F.expr("referer rlike pattern"))
+        .groupBy("pattern").agg(F.sum("_views").alias("views"))
     )
     return (
-        sources.select("source").join(hits, "source", "left")
+        sources.select("source", "pattern").join(hits, "pattern", "left")
         .select("source", F.coalesce("views", F.lit(0)).alias("views"))
         .select("source", "views", percentage(F.col("views"), total).alias("rate"))
     )

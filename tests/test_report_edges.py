@@ -97,9 +97,9 @@ def test_parquet_sink_refuses_existing_path(spark, scratch):
         write_parquet(spark.range(3), out)
 
 
-def test_large_referrer_mapping_matches_inline_counts(spark, data_dir):
+def test_large_referrer_mapping_matches_smaller_ones(spark, data_dir):
     pageviews = spark.read.parquet(f"{data_dir}/odd/pageviews.parquet")
-    # Made-up labels: the six real patterns plus host-name fragments, more than fit inline.
+    # Made-up labels: the six real patterns plus host-name fragments.
     base = [tuple(r) for r in spark.read.parquet(f"{data_dir}/odd/referrer_sources.parquet").collect()]
     extra = [(f"fragment {i}", f"{i}\\.example|/{i}") for i in range(80)]
     mapping = spark.createDataFrame(base + extra, "source string, pattern string")
