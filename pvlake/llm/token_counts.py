@@ -15,6 +15,8 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pvlake.session import scratch_path
+
 # How text is split before byte pairs are merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Lengths per range; ranges are summed first.
@@ -58,10 +60,13 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     tokens_up_to and tokens_cut: all tokens that remain if documents are cut
     to that length. Null lengths count as 0; an empty table gives no rows.
     """
-    counts = (
+    path = scratch_path(lengths.sparkSession, "lengths")  # used twice, and lengths can be dear to find
+    (
         lengths.groupBy(F.coalesce("n_tokens", F.lit(0)).cast("long").alias("n_tokens"))
-        .agg(F.count(F.lit(1)).alias("documents"))
-        .withColumns({"range": F.floor(F.col("n_tokens") / RANGE), "tokens": F.col("n_tokens") * F.col("documents")})
+        .agg(F.count(F.lit(1)).alias("documents")).write.parquet(path)
+    )
+    counts = lengths.sparkSession.read.parquet(path).withColumns(
+        {"range": F.floor(F.col("n_tokens") / RANGE), "tokens": F.col("n_tokens") * F.col("documents")}
     )
     above = lambda window: window.rowsBetween(1, Window.unboundedFollowing)
     ranges = counts.groupBy("range").agg(F.sum("documents").alias("d"), F.sum("tokens").alias("t"))
