@@ -35,9 +35,9 @@ def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def plain_text(page: str) -> str:
-    """The visible text of a page, one line for each block of it."""
-    text = html.unescape(_TAG.sub("", _BREAKS.sub("\n", _HIDDEN.sub(" ", page))))
+def plain_text(shown: str) -> str:
+    """The text of a page without its hidden parts, one line for each block of it."""
+    text = html.unescape(_TAG.sub("", _BREAKS.sub("\n", shown)))
     return "\n".join(line for line in (" ".join(part.split()) for part in text.split("\n")) if line)
 
 
@@ -60,10 +60,11 @@ def derive(headers: dict[str, str], block: bytes) -> list[dict]:
     """The metadata and the conversion record of one response."""
     status, http, body = _http(block)
     page = _decoded(body, next((v for k, v in http.items() if k.lower() == "content-type"), ""))
+    shown = _HIDDEN.sub(" ", page)
     source, address = headers.get("WARC-Record-ID", ""), headers.get("WARC-Target-URI", "")
     payload = headers.get("WARC-Payload-Digest") or digest(body)
     title = _TITLE.search(page)
-    links = [html.unescape(link.strip("\"'")) for link in _LINK.findall(_HIDDEN.sub(" ", page))]
+    links = [html.unescape(link.strip("\"'")) for link in _LINK.findall(shown)]
     about = {
         "source": headers, "status": status, "http_headers": http, "payload_digest": payload,
         "payload_length": len(body), "title": " ".join(html.unescape(title[1]).split()) if title else None,
@@ -73,7 +74,7 @@ def derive(headers: dict[str, str], block: bytes) -> list[dict]:
     out = []
     for kind, content, data in (
         ("metadata", "application/json", json.dumps(about, ensure_ascii=False)),
-        ("conversion", "text/plain; charset=utf-8", plain_text(page)),
+        ("conversion", "text/plain; charset=utf-8", plain_text(shown)),
     ):
         data = data.encode("utf-8", "replace")
         own = {
