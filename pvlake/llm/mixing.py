@@ -170,4 +170,5 @@ def mix(placed: DataFrame, targets: DataFrame, seed: int = 1) -> DataFrame:
     Ordered by shard, slot and offset, the rows are the training text. A
     block is taken at most MOST_PASSES times, so no document exceeds that.
     """
-    return pack(placed).join(draw(targets, seed), ["key", "block"])
+    # The slots grow with the text, but Spark guesses them to be as few as the sources and would broadcast them.
+    return pack(placed).join(draw(targets, seed).hint("merge"), ["key", "block"])
