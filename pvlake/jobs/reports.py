@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pvlake.plans import approx, audience, breakdowns, graphs, sessions, traffic, visitors
+from pvlake.plans import ads, approx, audience, breakdowns, graphs, sessions, traffic, visitors
 from pvlake.session import use_utc
 from pvlake.sources import tables
 
@@ -223,3 +223,9 @@ def domain_referral_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def domain_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graphs.domain_overlap(_pageviews(spark, tables_dir))
+
+
+# Ads.
+
+def ad_view_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ads.ad_view_counts(tables.read_table(spark, tables_dir, "ad_events"))

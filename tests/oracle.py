@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["pageviews", "log_lines", "topic_records", "referrer_sources"]
+TABLES = ["pageviews", "log_lines", "topic_records", "referrer_sources", "ad_events"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
