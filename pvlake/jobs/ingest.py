@@ -17,8 +17,8 @@ from pvlake.schema import PAGEVIEW_SCHEMA
 from pvlake.session import scratch_path, use_utc
 from pvlake.sources import tables
 from pvlake.sources.lake import read_lake, write_lake
-from pvlake.sources.sinks import write_parquet
-from pvlake.sources.text import read_log_folder
+from pvlake.sources.sinks import path_exists, write_parquet
+from pvlake.sources.text import number_lines, read_log_folder
 from pvlake.sources.topic import line_records, publish_lines, replay_records
 from pvlake.streaming.ingest import start_lake_ingest
 
@@ -38,12 +38,16 @@ def ingest_with_quarantine(spark: SparkSession, folder: str, output_path: str, q
     """Ingest ``folder`` and also set aside the lines that did not parse cleanly.
 
     Every line still reaches the page-view table; the quarantine table holds
-    the file, line and first reason for each bad one.
+    the file, line number, line and first reason for each bad one.  Fails,
+    writing nothing, when either output exists.
     """
     use_utc(spark)
-    lines = read_log_folder(spark, folder, with_file_name=True)
+    for path in (output_path, quarantine_path):
+        if path_exists(spark, path):
+            raise FileExistsError(path)
+    lines = read_log_folder(spark, folder, with_position=True)
     write_parquet(ingest.parse_lines(lines), output_path)
-    write_parquet(ingest.quarantine_lines(lines), quarantine_path)
+    write_parquet(number_lines(ingest.quarantine_lines(lines), lines), quarantine_path)
 
 
 def publish_log_folder(spark: SparkSession, folder: str, brokers: str, topic_name: str) -> None:
