@@ -50,11 +50,7 @@ def stream_top_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _replay(spark, tables_dir, "top-domains", streams.start_top_domains, streams.read_top_domains)
 
 
-def _all_sessions(records, output, checkpoint, available_now):
-    return streams.start_visitor_sessions(records, output, checkpoint, available_now=available_now,
-                                          closed_only=False)
-
-
 def stream_visitor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every session of the replayed records, the ones still open at the end included."""
-    return _replay(spark, tables_dir, "visitor-sessions", _all_sessions, streams.read_visitor_sessions)
+    return _replay(spark, tables_dir, "visitor-sessions", streams.start_visitor_sessions,
+                   streams.read_visitor_sessions)

@@ -11,8 +11,12 @@ buckets per visitor:
 2. Fragments (few per bucket) are ordered per visitor and chained: a
    fragment starting within the gap of the previous fragment's end
    continues its session.  This window sees fragments, not views.
-3. Session figures are sums, minima and maxima over fragments; distinct
-   counts join the distinct (fragment, value) pairs to their session.
+3. Session figures are sums, minima and maxima over fragments; each fragment
+   carries its distinct values, so distinct counts need no second look at
+   the views.
+
+Fragments may also come from separate batches and overlap in time, so a
+stream can store each batch's fragments and merge them on read.
 
 The result equals sessionizing each visitor's full, ordered timeline.
 """
@@ -43,39 +47,58 @@ def entry_key(ts: str, columns: Sequence[str]) -> Column:
     return F.struct(*parts)
 
 
-def fragments(views: DataFrame, key: str, ts: str, gap_seconds: int, bucket_seconds: int,
-              entry_columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Split views into per-bucket fragments.
+def _tagged_values(name: str) -> Column:
+    """The distinct non-NULL values of a column, each with the column's name."""
+    return F.transform(
+        F.collect_set(name), lambda v: F.struct(F.lit(name).alias("column"), v.cast("string").alias("value"))
+    )
+
 
-    Returns the views tagged with (key, bucket, fragment) and one row per
-    fragment with its start, end, view count and entry key.
-    """
-    bucket = F.floor(_micros(ts) / (bucket_seconds * _MICROS))
+def fragments(views: DataFrame, key: str, ts: str, gap_seconds: int, bucket_seconds: int = 3600,
+              entry_columns: Sequence[str] = ("domain", "path"), distinct_columns: Sequence[str] = ()) -> DataFrame:
+    """One row per fragment: start, end, view count, entry key and distinct values."""
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(ts)
     gap = _micros(ts) - _micros(F.lag(ts).over(in_bucket))
     tagged = (
-        views.withColumn("_bucket", bucket)
+        views.withColumn("_bucket", F.floor(_micros(ts) / (bucket_seconds * _MICROS)))
         .withColumn("_new", F.coalesce(gap > gap_seconds * _MICROS, F.lit(True)).cast("int"))
         .withColumn("_frag", F.sum("_new").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
-        .drop("_new")
     )
-    frags = tagged.groupBy(key, "_bucket", "_frag").agg(
+    values = [_tagged_values(c) for c in distinct_columns]
+    return tagged.groupBy(key, "_bucket", "_frag").agg(
         F.min(ts).alias("_start"),
         F.max(ts).alias("_end"),
         F.count(F.lit(1)).alias("_views"),
         F.min(entry_key(ts, entry_columns)).alias("_entry"),
-    )
-    return tagged, frags
+        *([F.flatten(F.array(*values)).alias("_values")] if values else []),
+    ).drop("_bucket", "_frag")
 
 
-def chain_fragments(frags: DataFrame, key: str, gap_seconds: int) -> DataFrame:
-    """Give every fragment the start time of the session it belongs to."""
+def merge_fragments(frags: DataFrame, key: str, gap_seconds: int, distinct_columns: Sequence[str] = ()) -> DataFrame:
+    """Chain fragments, which may overlap, into sessions; columns as for ``sessionize``."""
     ordered = Window.partitionBy(key).orderBy("_start")
-    gap = _micros("_start") - _micros(F.lag("_end").over(ordered))
-    new_session = F.coalesce(gap > gap_seconds * _MICROS, F.lit(True))
-    return frags.withColumn(
+    last_end = F.max("_end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.coalesce(_micros("_start") - _micros(last_end) > gap_seconds * _MICROS, F.lit(True))
+    chained = frags.withColumn("_starts", starts).withColumn(
         "session_start",
-        F.max(F.when(new_session, F.col("_start"))).over(ordered.rowsBetween(Window.unboundedPreceding, 0)),
+        F.max(F.when(F.col("_starts"), F.col("_start"))).over(ordered.rowsBetween(Window.unboundedPreceding, 0)),
+    )
+    if distinct_columns:
+        # One row per session and value; a fragment's views count with its first value only.
+        chained = (
+            chained.select("*", F.posexplode_outer("_values").alias("_at", "_value"))
+            .groupBy(key, "session_start", "_value")
+            .agg(
+                F.max("_end").alias("_end"),
+                F.sum(F.when(F.coalesce("_at", F.lit(0)) == 0, F.col("_views")).otherwise(0)).alias("_views"),
+                F.min("_entry").alias("_entry"),
+            )
+        )
+    return chained.groupBy(key, "session_start").agg(
+        F.max("_end").alias("session_end"),
+        F.sum("_views").cast("long").alias("views"),
+        F.min("_entry").alias("entry"),
+        *[F.count_if(F.col("_value.column") == c).alias(f"{c}s") for c in distinct_columns],
     )
 
 
@@ -92,23 +115,5 @@ def sessionize(views: DataFrame, key: str = "guid", ts: str = "timeCreate", gap_
     of distinct non-NULL values in the session.  ``views`` must have no
     NULL key or time.
     """
-    tagged, frags = fragments(views, key, ts, gap_seconds, bucket_seconds, entry_columns)
-    chained = chain_fragments(frags, key, gap_seconds)
-    sessions = chained.groupBy(key, "session_start").agg(
-        F.max("_end").alias("session_end"),
-        F.sum("_views").alias("views"),
-        F.min(F.struct("_start", "_entry")).getField("_entry").alias("entry"),
-    )
-    if distinct_columns:
-        mapping = chained.select(key, "_bucket", "_frag", "session_start")
-        for c in distinct_columns:
-            values = tagged.where(F.col(c).isNotNull()).select(key, "_bucket", "_frag", c).distinct()
-            counts = (
-                values.join(mapping, [key, "_bucket", "_frag"])
-                .groupBy(key, "session_start")
-                .agg(F.count_distinct(c).alias(f"{c}s"))
-            )
-            sessions = sessions.join(counts, [key, "session_start"], "left").withColumn(
-                f"{c}s", F.coalesce(F.col(f"{c}s"), F.lit(0))
-            )
-    return sessions.withColumn("views", F.col("views").cast("long"))
+    frags = fragments(views, key, ts, gap_seconds, bucket_seconds, entry_columns, distinct_columns)
+    return merge_fragments(frags, key, gap_seconds, distinct_columns)

@@ -2,11 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pvlake.functions.referrer import node_name, referer_host
@@ -16,6 +12,8 @@ from pvlake.operators.graph import connected_components, pagerank
 # gateway and links nobody.
 MAX_VISITORS_PER_ADDRESS = 20
 DAMPING = 0.85
+# Domains of one visitor, on average, in a slot for pairing.
+SLOT_DOMAINS = 500
 
 
 def visitor_identity_groups(pageviews: DataFrame, max_visitors: int = MAX_VISITORS_PER_ADDRESS) -> DataFrame:
@@ -55,94 +53,46 @@ def domain_referral_rank(pageviews: DataFrame, damping: float = DAMPING) -> Data
     return pagerank(referral_edges(pageviews), damping)
 
 
-def _co_visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Count domain pairs per visitor in a task whose rows are sorted by guid.
+def _co_visits(visits: DataFrame) -> DataFrame:
+    """Visitors shared by each pair of domains, from distinct (guid, domain) rows.
 
-    A visitor's rows may straddle two batches, so the last visitor of a batch
-    is held back until its rows are complete.  Pairs are counted per batch
-    and emitted as (domain_a, domain_b, shared) partial sums.
+    A busy visitor's domains are dealt into slots, and each pair of slots is
+    joined on its own, so that no task holds all pairs of one visitor.
     """
-    carry = None
-    for batch in batches:
-        if carry is not None:
-            batch = pd.concat([carry, batch], ignore_index=True)
-        last = batch["guid"].iloc[-1] if len(batch) else None
-        done = batch[batch["guid"] != last]
-        carry = batch[batch["guid"] == last]
-        yield _count_pairs(done)
-    if carry is not None and len(carry):
-        yield _count_pairs(carry)
-
-
-# Pair codes held before they are reduced to (pair, count): bounds task memory.
-PAIR_CHUNK = 4_000_000
-
-
-def _merge_counts(pairs: np.ndarray, counts: np.ndarray, codes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Fold a list of pair codes into running (pair, count) arrays."""
-    new_pairs, new_counts = np.unique(np.concatenate(codes), return_counts=True)
-    all_pairs = np.concatenate([pairs, new_pairs])
-    all_counts = np.concatenate([counts, new_counts])
-    merged, index = np.unique(all_pairs, return_inverse=True)
-    return merged, np.bincount(index, weights=all_counts, minlength=len(merged)).astype(np.int64)
-
-
-def _count_pairs(rows: pd.DataFrame) -> pd.DataFrame:
-    empty = pd.DataFrame({"domain_a": pd.Series([], dtype=object), "domain_b": pd.Series([], dtype=object),
-                          "shared": pd.Series([], dtype="int64")})
-    if rows.empty:
-        return empty
-    codes, names = pd.factorize(rows["domain"], sort=True)
-    width = len(names)
-    pairs = np.empty(0, dtype=np.int64)
-    counts = np.empty(0, dtype=np.int64)
-    pending: list[np.ndarray] = []
-    held = 0
-    for idx in rows.groupby("guid", sort=False).indices.values():
-        c = np.unique(codes[idx])
-        if len(c) < 2:
-            continue
-        a, b = np.triu_indices(len(c), 1)
-        pending.append(c[a].astype(np.int64) * width + c[b])
-        held += len(a)
-        if held >= PAIR_CHUNK:
-            pairs, counts = _merge_counts(pairs, counts, pending)
-            pending, held = [], 0
-    if pending:
-        pairs, counts = _merge_counts(pairs, counts, pending)
-    if not len(pairs):
-        return empty
-    return pd.DataFrame({
-        "domain_a": names[pairs // width],
-        "domain_b": names[pairs % width],
-        "shared": counts,
-    })
+    seen = F.count(F.lit(1)).over(Window.partitionBy("guid"))
+    dealt = (
+        visits.withColumn("slots", F.ceil(seen / SLOT_DOMAINS)).withColumn("seen", seen).where("seen > 1")
+        .withColumn("slot", F.pmod(F.xxhash64("domain"), "slots"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1)))
+        .select("guid", F.least("slot", "other").alias("low"), F.greatest("slot", "other").alias("high"), "slot", "domain")
+    )
+    a = dealt.withColumnsRenamed({"slot": "slot_a", "domain": "domain_a"})
+    b = dealt.withColumnsRenamed({"slot": "slot_b", "domain": "domain_b"})
+    # Two domains of one slot meet only where the slot is paired with itself.
+    once = (F.col("low") == F.col("high")) | (F.col("slot_a") != F.col("slot_b"))
+    return (
+        a.join(b, ["guid", "low", "high"]).where((F.col("domain_a") < F.col("domain_b")) & once)
+        .groupBy("domain_a", "domain_b").agg(F.count(F.lit(1)).alias("shared"))
+    )
 
 
 def domain_overlap(pageviews: DataFrame) -> DataFrame:
     """For each pair of domains sharing visitors: shared visitors and Jaccard similarity.
 
-    Distinct (guid, domain) pairs are grouped by guid within tasks; each task
-    counts the domain pairs of its visitors and emits one partial count per
-    pair, so co-visits are summed before the shuffle rather than expanded
-    into one row per visitor and pair.
+    Co-visits are summed within each task before the shuffle by domain pair.
     """
     visits = (
         pageviews.where(F.col("guid").isNotNull() & F.col("domain").isNotNull())
         .select("guid", "domain").distinct()
     )
-    counts = (
-        visits.repartition("guid").sortWithinPartitions("guid")
-        .mapInPandas(_co_visits, "domain_a string, domain_b string, shared long")
-        .groupBy("domain_a", "domain_b").agg(F.sum("shared").alias("shared"))
-    )
+    counts = _co_visits(visits)
     visitors = visits.groupBy("domain").agg(F.count(F.lit(1)).alias("visitors"))
     va = visitors.select(F.col("domain").alias("domain_a"), F.col("visitors").alias("visitors_a"))
     vb = visitors.select(F.col("domain").alias("domain_b"), F.col("visitors").alias("visitors_b"))
     return (
         counts.join(va, "domain_a").join(vb, "domain_b")
         .select(
-            "domain_a", "domain_b", F.col("shared").cast("long"), "visitors_a", "visitors_b",
+            "domain_a", "domain_b", "shared", "visitors_a", "visitors_b",
             (F.col("shared") / (F.col("visitors_a") + F.col("visitors_b") - F.col("shared"))).alias("jaccard"),
         )
     )

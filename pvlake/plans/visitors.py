@@ -58,13 +58,19 @@ def favourite_domain_daily(pageviews: DataFrame) -> DataFrame:
 
 
 def favourite_url_daily(pageviews: DataFrame) -> DataFrame:
-    """Each visitor's most viewed page (domain and path) on each UTC day, ties kept."""
+    """Each visitor's most viewed page (domain and path) on each UTC day, ties kept.
+
+    A crawler that opens every page once has only ties, so the largest count
+    is joined back, which adaptive execution can split, instead of ranking
+    all its pages in one task.
+    """
     counts = (
         pageviews.where(F.col("guid").isNotNull() & F.col("timeCreate").isNotNull())
         .groupBy("guid", view_date("timeCreate").alias("view_date"), "domain", "path")
         .count()
     )
-    return keep_max_ties(counts, ["guid", "view_date"], "count").select("guid", "view_date", "domain", "path")
+    largest = counts.groupBy("guid", "view_date").agg(F.max("count").alias("count"))
+    return counts.join(largest, ["guid", "view_date", "count"]).select("guid", "view_date", "domain", "path")
 
 
 def shared_ips(pageviews: DataFrame) -> DataFrame:

@@ -11,11 +11,11 @@ neither loses nor double counts records.  Outputs:
   (``batch_id=N``, overwritten if a batch is replayed).  Counts only grow,
   so the current value of a key is its largest logged value; the ``read_*``
   functions resolve the log into the current table.
-* The top-domains report, five rows, is rewritten whole after each batch.
-* Sessions are appended once closed (session windows with a watermark), or
-  rewritten as a snapshot of all sessions so far.
+* The top-domains report, five rows, is written whole after each batch; the
+  newest one is read.
+* Each batch appends its fragments of visitor sessions, merged on read.
 
-Except for closed sessions, no watermark is set by default: the results
+No watermark is set by default: the results
 count every record, however late, at the price of state that grows with
 the key space.  Pass
 ``late_tolerance`` (for example "2 days") to bound the state; records
@@ -32,6 +32,7 @@ from pvlake.functions.time import cookie_age
 from pvlake.plans.ingest import parse_records
 from pvlake.plans.visitors import YOUNG_COOKIE_SECONDS
 from pvlake.operators.ranking import top_k
+from pvlake.operators.sessions import fragments, merge_fragments
 
 RECORD_KEYS = ["partition", "offset", "timestamp"]
 SESSION_GAP_SECONDS = 1_800
@@ -146,61 +147,59 @@ def read_shared_ips(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-# Top domains: a complete per-domain count, top five rewritten per batch.
+# Top domains: a complete per-domain count, of which each batch writes the top five.
 
 def start_top_domains(records: DataFrame, output: str, checkpoint: str, trigger: str | None = None,
                       available_now: bool = False, k: int = 5) -> StreamingQuery:
     counts = parsed(records).groupBy("domain").agg(F.count("guid").alias("NumberOfGuids"))
+    write_batch = _changelog_writer(output)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         top = top_k(batch, [F.desc("NumberOfGuids"), F.asc_nulls_last("domain")], k)
-        top.coalesce(1).write.mode("overwrite").parquet(output)
+        write_batch(top.coalesce(1), batch_id)
 
     return _start(counts.writeStream.outputMode("complete").foreachBatch(write),
                   checkpoint, trigger, available_now)
 
 
 def read_top_domains(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).orderBy(F.desc("NumberOfGuids"), F.asc_nulls_last("domain"))
-
-
-# Visitor sessions: session windows.
+    """The top domains as of the newest batch; earlier ones stay readable meanwhile."""
+    reports = spark.read.parquet(output)
+    newest = reports.agg(F.max("batch_id")).first()[0]
+    return (
+        reports.where(F.col("batch_id") == newest).drop("batch_id")
+        .orderBy(F.desc("NumberOfGuids"), F.asc_nulls_last("domain"))
+    )
 
-def session_gap(gap_seconds: int) -> str:
-    """Session-window gap: Spark merges windows that touch, so a view exactly
-    ``gap_seconds`` after the previous one stays in its session."""
-    return f"{gap_seconds} seconds"
 
+# Visitor sessions: each batch's fragments, merged on read.
 
 def start_visitor_sessions(records: DataFrame, output: str, checkpoint: str, trigger: str | None = None,
-                           available_now: bool = False, gap_seconds: int = SESSION_GAP_SECONDS,
-                           late_tolerance: str | None = "1 hour", closed_only: bool = True) -> StreamingQuery:
-    """Sessions of the stream: one row per session with first/last view, views and domains.
-
-    With ``closed_only`` (the default) a session is appended once the
-    watermark (latest view time minus ``late_tolerance``) passes its end
-    plus the gap, exactly once through the file sink, and its state is then
-    dropped; views later than the tolerance are not counted.  Without it,
-    every micro-batch rewrites a snapshot of all sessions so far, open ones
-    included, counting every view however late.
+                           available_now: bool = False, gap_seconds: int = SESSION_GAP_SECONDS) -> StreamingQuery:
+    """Store the session fragments of each batch: one row per run of a visitor's views.
+
+    The query keeps no state, so views count however late they arrive.
     """
     rows = parsed(records).where(F.col("guid").isNotNull() & F.col("timeCreate").isNotNull())
-    if closed_only:
-        rows = rows.withWatermark("timeCreate", late_tolerance or "0 seconds")
-    sessions = rows.groupBy("guid", F.session_window("timeCreate", session_gap(gap_seconds)).alias("w")).agg(
-        F.min("timeCreate").alias("session_start"),
-        F.max("timeCreate").alias("session_end"),
-        F.count(F.lit(1)).alias("views"),
-        F.size(F.collect_set("domain")).cast("long").alias("domains"),
-    ).drop("w")
-    if closed_only:
-        writer = sessions.writeStream.format("parquet").option("path", output).outputMode("append")
-    else:
-        def write(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(output)
-        writer = sessions.writeStream.outputMode("complete").foreachBatch(write)
-    return _start(writer, checkpoint, trigger, available_now)
+    write = _changelog_writer(output)
+
+    def write_fragments(batch: DataFrame, batch_id: int) -> None:
+        write(fragments(batch, "guid", "timeCreate", gap_seconds, distinct_columns=["domain"]), batch_id)
+
+    return _start(rows.writeStream.foreachBatch(write_fragments), checkpoint, trigger, available_now)
 
 
-def read_visitor_sessions(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).select("guid", "session_start", "session_end", "views", "domains")
+def read_visitor_sessions(spark: SparkSession, output: str, gap_seconds: int = SESSION_GAP_SECONDS,
+                          closed_only: bool = False) -> DataFrame:
+    """One row per session so far: first and last view, views and distinct domains.
+
+    With ``closed_only``, sessions that a view at the latest time seen could
+    still extend are left out. A late view may extend or join sessions read
+    before; the next read holds the corrected ones.
+    """
+    stored = spark.read.parquet(output)
+    sessions = merge_fragments(stored, "guid", gap_seconds, ["domain"])
+    if closed_only:
+        latest = stored.agg(F.max("_end")).first()[0]
+        sessions = sessions.where(F.unix_micros(F.lit(latest)) - F.unix_micros("session_end") > gap_seconds * 1_000_000)
+    return sessions.select("guid", "session_start", "session_end", "views", "domains")

@@ -92,14 +92,12 @@ def test_domain_overlap_matches_sql(spark, data_dir, folder):
     assert_matches_sql(jobs.domain_overlap(spark, tables_dir), tables_dir, graphs.DOMAIN_OVERLAP_SQL)
 
 
-def test_co_visits_join_a_visitor_split_across_batches():
-    import pandas as pd
-
-    batches = [
-        pd.DataFrame({"guid": [1, 1, 2], "domain": ["a", "b", "a"]}),
-        pd.DataFrame({"guid": [2, 2, 3], "domain": ["b", "c", "a"]}),
-        pd.DataFrame({"guid": [3], "domain": ["c"]}),
-    ]
-    out = pd.concat(list(graphs._co_visits(iter(batches))))
-    got = out.groupby(["domain_a", "domain_b"])["shared"].sum().to_dict()
-    assert got == {("a", "b"): 2, ("a", "c"): 2, ("b", "c"): 1}
+def test_overlap_of_a_visitor_with_many_domains(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "SLOT_DOMAINS", 7)
+    rows = [(1, f"d{i:03}") for i in range(60)] + [(2, "d001"), (2, "d002"), (3, "d002"), (3, None), (None, "d001")]
+    got = graphs.domain_overlap(spark.createDataFrame(rows, "guid long, domain string")).collect()
+    assert len(got) == 60 * 59 // 2
+    shared = {(r["domain_a"], r["domain_b"]): (r["shared"], r["visitors_a"], r["visitors_b"]) for r in got}
+    assert len(shared) == len(got)
+    assert shared.pop(("d001", "d002")) == (2, 2, 3)
+    assert {s for s, _, _ in shared.values()} == {1}

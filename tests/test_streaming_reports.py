@@ -6,6 +6,7 @@ import datetime as dt
 import os
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -112,10 +113,74 @@ def test_session_gap_boundary_and_closed_sessions(spark, scratch):
     source = os.path.join(scratch, "records")
     table.coalesce(1).write.parquet(source)
     out, ckpt = os.path.join(scratch, "closed"), os.path.join(scratch, "ckpt")
-    streams.start_visitor_sessions(replay_records(spark, source), out, ckpt, available_now=True,
-                                   late_tolerance="1 minute").awaitTermination()
-    closed = sorted((r["session_start"], r["views"]) for r in streams.read_visitor_sessions(spark, out).collect())
-    assert closed == [(times[0], 2), (times[2], 1)]
+    streams.start_visitor_sessions(replay_records(spark, source), out, ckpt, available_now=True).awaitTermination()
+
+    def read(**options):
+        rows = streams.read_visitor_sessions(spark, out, **options).collect()
+        return sorted((r["session_start"], r["views"]) for r in rows)
+
+    assert read(closed_only=True) == [(times[0], 2), (times[2], 1)]
+    assert read() == [(times[0], 2), (times[2], 1), (times[3], 1)]
+
+
+def _plain_sessions(views):
+    """Sessions of (guid, time, domain) rows by walking through each visitor's sorted views."""
+    out = []
+    for guid in {g for g, _, _ in views}:
+        last = None
+        for t, domain in sorted(((t, d) for g, t, d in views if g == guid), key=lambda v: v[0]):
+            if last is None or (t - last).total_seconds() > 1800:
+                out.append([guid, t, t, 0, set()])
+            out[-1][2] = last = t
+            out[-1][3] += 1
+            out[-1][4] |= {domain} - {None}
+    return [(g, a, b, n, len(d)) for g, a, b, n, d in out]
+
+
+def test_late_views_and_restarts_correct_sessions(spark, data_dir, scratch):
+    source, table = _two_file_source(data_dir, scratch)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+
+    def run():
+        streams.start_visitor_sessions(replay_records(spark, source), out, ckpt, available_now=True).awaitTermination()
+
+    run()
+    # Made-up payloads: a visitor's views an hour apart, then a late one that joins them.
+    t0 = dt.datetime(2024, 3, 1)
+    for name, minutes in (("b", [0, 60]), ("c", [30])):
+        lines = [(f"{t0 + dt.timedelta(minutes=m)}" + "\t" * 13 + "42" + "\t" * 10).encode() for m in minutes]
+        rows = table.slice(0, len(lines)).set_column(
+            table.column_names.index("value"), "value", [pa.array(lines, table.schema.field("value").type)])
+        pq.write_table(rows, os.path.join(source, f"{name}.parquet"))
+        run()
+    pq.write_table(table.slice(1500), os.path.join(source, "d.parquet"))
+    run()
+    run()
+    views = [(p["guid"], p["timeCreate"], p["domain"]) for *_, p in _records(f"{data_dir}/odd")
+             if p["guid"] is not None and p["timeCreate"] is not None]
+    views += [(42, t0 + dt.timedelta(minutes=m), "") for m in (0, 30, 60)]
+    got = [tuple(r) for r in streams.read_visitor_sessions(spark, out).collect()]
+    assert (42, t0, t0 + dt.timedelta(hours=1), 3, 1) in got
+    assert_rows_match(got, _plain_sessions(views))
+
+
+def test_top_domains_and_alerts_go_on_after_a_restart(spark, data_dir, scratch):
+    source, table = _two_file_source(data_dir, scratch)
+    jobs_ = [(streams.start_top_domains, streams.read_top_domains, jobs.stream_top_domains),
+             (streams.start_young_cookie_alerts, streams.read_young_cookie_alerts, jobs.stream_young_cookie_alerts)]
+
+    def run():
+        for i, (start, _, _) in enumerate(jobs_):
+            paths = os.path.join(scratch, f"out{i}"), os.path.join(scratch, f"ckpt{i}")
+            start(replay_records(spark, source), *paths, available_now=True).awaitTermination()
+
+    run()
+    pq.write_table(table.slice(1500), os.path.join(source, "b.parquet"))
+    run()
+    run()
+    for i, (_, read, whole) in enumerate(jobs_):
+        expected = [tuple(r) for r in whole(spark, f"{data_dir}/odd").collect()]
+        assert_rows_match([tuple(r) for r in read(spark, os.path.join(scratch, f"out{i}")).collect()], expected)
 
 
 def test_shared_ips_restart_does_not_double_count(spark, data_dir, scratch):
