@@ -1,13 +1,19 @@
 """Benchmark decontamination: rare n-gram seeds, then Smith-Waterman alignment.
 
 Test items are handled in blocks of bounded size. For each block, one pass
-over all documents counts how many contain each of the items' word n-grams.
-Of every few neighbouring n-grams of an item the rarest becomes a seed, so
-that any copied stretch holds one, however common the whole passage is. A
-second pass aligns each document with an item around the seeds they share;
-the alignment's score tolerates changed, missing and added words.
-
-The n-grams and seeds go to the tasks, and their counts to the driver. Both
+over all documents counts the items' word pairs. A second pass aligns each
+document with an item around the pairs they share; the alignment's score
+tolerates changed, missing and added words.
+
+No copy is lost before its alignment. Every edit costs a point and parts at
+most one pair of matching words, so a copy that scores s shares s - 1 pairs
+with its item or more. Leaving out an item's commonest pairs, as many as
+still keep SHARED of those s - 1, spares most lookups; the other pairs are
+its seeds. Edits also shift the copy by a bounded number of words, so only
+documents with SHARED seeds that nearly agree on where the item starts are
+aligned.
+
+The pairs and seeds go to the tasks, and their counts to the driver. Both
 are bounded by the block, not by the documents.
 """
 
@@ -24,13 +30,16 @@ from pyspark.sql import functions as F
 
 from pvlake.llm import words
 
-# Words in an n-gram, and neighbouring n-grams of which the rarest is a seed.
-GRAM = 4
-WINDOW = 4
-# Characters of test items handled at once.
+# Words in an n-gram.
+GRAM = 2
+# Characters of test items handled at once, and places of seeds in items looked at together.
 BLOCK_CHARS = 20_000_000
-# Least alignment score, as a share of the score of a verbatim copy.
+MOST_PLACES = 2_000_000
+# Least alignment score, as a share of the score of a verbatim copy and in words.
 LEAST_SCORE = 0.5
+LEAST_WORDS = 4
+# Seeds that a document must share with an item to be aligned; below LEAST_WORDS.
+SHARED = 3
 
 LEAKS = "array<struct<item_id:long,score:double,first_word:int,end_word:int>>"
 
@@ -67,21 +76,19 @@ def _grams_of(hashes: np.ndarray, firsts: np.ndarray, wanted: Grams) -> tuple[np
     return at[whole], which[whole]
 
 
-def _documents_with(docs: DataFrame, grams: np.ndarray) -> np.ndarray:
-    """For each of the sorted n-gram hashes, the number of documents that contain it."""
+def _occurrences(docs: DataFrame, grams: np.ndarray) -> np.ndarray:
+    """How often each of the sorted n-gram hashes occurs in the documents."""
     wanted = Grams(grams)
 
     def count(batches):
         counts = np.zeros(len(grams), np.int64)
         for texts in (part for batch in batches for part in words.in_pieces(batch.column(0))):
             hashes, firsts = _normal_words(texts)
-            at, which = _grams_of(hashes, firsts, wanted)
-            doc = np.searchsorted(firsts, at, "right")
-            counts += np.bincount(np.unique(doc * len(grams) + which) % len(grams), minlength=len(grams))
+            counts += np.bincount(_grams_of(hashes, firsts, wanted)[1], minlength=len(grams))
         used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([used, counts[used]], ["gram", "docs"])
+        yield pa.RecordBatch.from_arrays([used, counts[used]], ["gram", "times"])
 
-    rows = docs.select("text").mapInArrow(count, "gram long, docs long").groupBy("gram").agg(F.sum("docs"))
+    rows = docs.select("text").mapInArrow(count, "gram long, times long").groupBy("gram").agg(F.sum("times"))
     found = rows.toPandas().to_numpy(np.int64)
     out = np.zeros(len(grams), np.int64)
     out[found[:, 0]] = found[:, 1]
@@ -104,6 +111,42 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
+def least_score(length: int) -> int:
+    """The least score of a copy of an item of so many words."""
+    return max(LEAST_WORDS, int(np.ceil(LEAST_SCORE * length)))
+
+
+@dataclass
+class Seeds:
+    """The places of seeds in items, sorted by seed, and how far edits can shift each item's copies."""
+
+    grams: np.ndarray
+    item: np.ndarray
+    offset: np.ndarray
+    shift: np.ndarray
+
+    def __post_init__(self) -> None:
+        order = np.argsort(self.grams, kind="stable")
+        self.item, self.offset = self.item[order], self.offset[order]
+        hashes, self.first, self.places = np.unique(self.grams[order], return_index=True, return_counts=True)
+        self.grams = Grams(hashes)
+
+    def starts(self, at: np.ndarray, doc: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Document, item and where it would start, for seeds found at ``at``, if SHARED of them nearly agree."""
+        places = self.places[seed]
+        row = np.repeat(np.arange(len(at)), places)
+        place = np.arange(len(row)) + np.repeat(self.first[seed] - np.cumsum(places) + places, places)
+        doc, item, start = doc[row], self.item[place], at[row] - self.offset[place]
+        order = np.lexsort((start, item, doc))
+        doc, item, start = doc[order], item[order], start[order]
+        a, b = slice(None, 1 - SHARED), slice(SHARED - 1, None)
+        near = (doc[a] == doc[b]) & (item[a] == item[b]) & (start[b] - start[a] <= self.shift[item[a]])
+        keep = np.zeros(len(start), bool)
+        for i in range(SHARED):
+            keep[np.flatnonzero(near) + i] = True
+        return doc[keep], item[keep], start[keep]
+
+
 def _leaks_of(text: np.ndarray, near: dict[int, list[int]], items: list) -> list[dict]:
     """Items that a text copies, given where each one's seeds put its start."""
     out = []
@@ -119,7 +162,7 @@ def _leaks_of(text: np.ndarray, near: dict[int, list[int]], items: list) -> list
             part = text[low : starts[upto - 1] + len(item) + slack]
             starts = starts[upto:]
             score, end = align(item, part)
-            if score > best[0] and score >= LEAST_SCORE * len(item):
+            if score > best[0] and score >= least_score(len(item)):
                 length = align(item[::-1], part[:end][::-1])[1]
                 best = (score, low + end - length, low + end)
         if best[0]:
@@ -131,26 +174,31 @@ def _leaks_of(text: np.ndarray, near: dict[int, list[int]], items: list) -> list
 def _finder(docs: DataFrame, ids: list, texts: pa.Array) -> callable:
     """A column function that finds copies of one block of items in a text."""
     hashes, firsts = _normal_words(texts)
-    items = [(i, hashes[a:b]) for i, a, b in zip(ids, firsts, firsts[1:]) if b - a >= GRAM]
+    items = [(i, hashes[a:b]) for i, a, b in zip(ids, firsts, firsts[1:]) if b - a >= LEAST_WORDS]
     own = [words.ngrams(item, GRAM) for _, item in items]
-    grams = np.unique(np.concatenate([np.zeros(0, np.uint64), *own]))
-    common = _documents_with(docs, grams)
-    places = defaultdict(set)
-    for number, mine in enumerate(own):
-        counts = common[np.searchsorted(grams, mine)]
-        for at in range(max(1, len(mine) - WINDOW + 1)):
-            offset = at + int(np.argmin(counts[at : at + WINDOW]))
-            places[mine[offset]].add((number, offset))
-    seeds = Grams(np.array(sorted(places), np.uint64))
-    places = [sorted(places[seed]) for seed in seeds.hashes]
+    none = np.zeros(0, np.int64)
+    grams = np.unique(np.concatenate([none.view(np.uint64), *own]))
+    times = _occurrences(docs, grams)
+    shift = np.array([len(item) - least_score(len(item)) for _, item in items], np.int64)
+    rarest = [
+        np.argsort(times[np.searchsorted(grams, mine)], kind="stable")[: spare + SHARED]
+        for mine, spare in zip(own, shift)
+    ]
+    seeds = Seeds(
+        np.concatenate([none.view(np.uint64), *(mine[offsets] for mine, offsets in zip(own, rarest))]),
+        np.repeat(np.arange(len(items)), [len(offsets) for offsets in rarest]), np.concatenate([none, *rarest]), shift,
+    )
 
     def leaks_in(texts: pa.Array) -> list[list[dict]]:
         hashes, firsts = _normal_words(texts)
+        at, seed = _grams_of(hashes, firsts, seeds.grams)
+        if len(texts) > 1 and seeds.places[seed].sum() > MOST_PLACES:
+            half = len(texts) // 2
+            return leaks_in(texts[:half]) + leaks_in(texts[half:])
+        doc = np.searchsorted(firsts, at, "right") - 1
         near = defaultdict(lambda: defaultdict(list))
-        at, which = _grams_of(hashes, firsts, seeds)
-        for p, doc, seed in zip(at.tolist(), (np.searchsorted(firsts, at, "right") - 1).tolist(), which.tolist()):
-            for number, offset in places[seed]:
-                near[doc][number].append(p - int(firsts[doc]) - offset)
+        for i, number, start in zip(*(part.tolist() for part in seeds.starts(at - firsts[doc], doc, seed))):
+            near[i][number].append(start)
         return [
             _leaks_of(hashes[firsts[i] : firsts[i + 1]], near[i], items) if i in near else []
             for i in range(len(texts))
@@ -170,8 +218,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> Column:
 
     ``benchmark`` has item_id and text. A leak names the item, the score (1
     for a verbatim copy) and the words of the document it covers, counted
-    without punctuation. Items of fewer than GRAM words are too short to
-    recognise and, like null texts, never match; of repeated copies in one
+    without punctuation. Items of fewer than LEAST_WORDS words are too short
+    to recognise and, like null texts, never match; of repeated copies in one
     document the best is given.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text IS NOT NULL").distinct()
