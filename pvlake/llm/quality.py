@@ -4,7 +4,8 @@ Two generative models of hashed word and word-pair counts are compared: one
 of target text (documents labelled good) and one of the raw text (every
 document). A document's importance weight is the ratio of its probability
 under the two, per word, at a common text length, so that long texts do not
-outweigh short ones. Gumbel top-k then samples documents without replacement
+outweigh short ones. A few neutral words are added to each text, so that one
+unfamiliar word does not decide on a short one. Gumbel top-k then samples documents without replacement
 in proportion to their weights; the rest are rejected.
 
 Nulls, empty texts: no words, so a log weight of 0. Equal rows share one
@@ -30,6 +31,8 @@ BUCKETS = 1 << 16
 MAX_LABELLED = 40_000
 # Text length, in words, at which documents' weights are compared.
 COMMON_LENGTH = 200
+# Words, as likely in target as in raw text, that every text is taken to have besides its own.
+NEUTRAL_WORDS = 10
 
 
 @dataclass(frozen=True)
@@ -95,7 +98,7 @@ def log_weight(model: Model) -> callable:
         for found, ends in ((single, firsts[1:]), (pair, np.maximum(firsts[1:] - 1, firsts[:-1]))):
             sums = np.concatenate([[0.0], np.cumsum(table[found])])
             total += sums[np.minimum(ends, len(found))] - sums[np.minimum(firsts[:-1], len(found))]
-        return total * COMMON_LENGTH / np.maximum(np.diff(firsts), 1)
+        return total * COMMON_LENGTH / (np.diff(firsts) + NEUTRAL_WORDS)
 
     @F.arrow_udf("double")
     def weigh(texts: pa.Array) -> pa.Array:
