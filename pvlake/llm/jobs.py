@@ -38,7 +38,7 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Words that a weighted mixture takes from each document.
+    """Words that a weighted mixture takes from each document, counted in the mixed texts.
 
     Returns doc_id, size, source_size, target (words to take from the
     document's source) and taken, repeats counted.
@@ -48,10 +48,12 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs.select("doc_id", "source", mixing.word_count("text").alias("size")).write.parquet(f"{path}/sizes")
     sizes = spark.read.parquet(f"{path}/sizes")
     targets = mixing.source_targets(sizes)
-    mixing.place(sizes).write.parquet(f"{path}/placed")
+    texts = docs.select("doc_id", "source", "text", mixing.word_count("text").alias("size"))
+    mixing.place(texts).write.parquet(f"{path}/placed")
     placed = spark.read.parquet(f"{path}/placed")
     # A document with words is known by where it starts in its source.
-    taken = mixing.mix(placed, targets).groupBy("key", "offset").agg(F.sum("n_words").alias("taken"))
+    mixed = mixing.mix(placed, targets).select("key", "offset", mixing.word_count("text").alias("n_words"))
+    taken = mixed.groupBy("key", "offset").agg(F.sum("n_words").alias("taken"))
     return placed.join(taken, ["key", "offset"], "left").join(targets, "key").select(
         "doc_id", "size", "source_size", "target",
         F.when(F.col("size") > 0, F.coalesce("taken", F.lit(0))).otherwise(0).alias("taken"),

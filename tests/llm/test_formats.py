@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pvlake.llm import chat, mixing, token_counts, web_archive, words
+from pvlake.llm import chat, jobs, mixing, token_counts, web_archive, words
 from tests.llm.texts import ODD, prose, table
 
 
@@ -56,6 +56,16 @@ def test_targets_and_taken_words(spark):
     assert "".join(text for (doc, _), text in sorted(parts.items()) if doc == twice.doc_id) == twice.text
 
 
+def test_taken_words_are_counted_in_the_mixed_texts(spark, scratch, monkeypatch):
+    table(spark, [prose(i, 20 + 37 * i % 900) for i in range(50)] + ODD).write.parquet(f"{scratch}/documents.parquet")
+    rows = jobs.source_mixture(spark, scratch).collect()
+    assert len(rows) == 50 + len(ODD) and sum(row.taken for row in rows) > sum(row.size for row in rows)
+    mix = mixing.mix
+    monkeypatch.setattr(mixing, "mix", lambda *args: mix(*args).withColumn("text", F.lit("one")))
+    parts = jobs.source_mixture(spark, scratch).collect()
+    assert 0 < sum(row.taken for row in parts) < sum(row.taken for row in rows) / 10
+
+
 def test_permutation_is_one_to_one():
     for n in (1, 2, 7, 100, 1000):
         out = mixing.permute(np.arange(n), np.full(n, n), np.full(n, 5))
