@@ -28,6 +28,10 @@ _TAG = re.compile(r"<[a-z/!?][^>]*>", re.I)
 _TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.I | re.S)
 _LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]+)""", re.I)
+_CHUNK = re.compile(rb"([0-9a-f]+)[ \t]*(?:;[^\r\n]*)?\r\n", re.I)
+
+# Content codings and the names of their codecs.
+CODECS = {"gzip": "gzip", "x-gzip": "gzip", "deflate": "gzip", "br": "brotli", "zstd": "zstd"}
 
 
 def digest(data: bytes) -> str:
@@ -41,11 +45,40 @@ def plain_text(shown: str) -> str:
     return "\n".join(line for line in (" ".join(part.split()) for part in text.split("\n")) if line)
 
 
-def _http(block: bytes) -> tuple[str, dict[str, str], bytes]:
-    """Status line, headers and body of an HTTP response."""
+def _http(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
+    """Status line, headers in their order, repeated ones too, and body of an HTTP response."""
     head, _, body = block.partition(b"\r\n\r\n")
     status, *lines = head.decode("latin-1").split("\r\n")
-    return status, {k.strip(): v.strip() for k, _, v in (line.partition(":") for line in lines)}, body
+    return status, [(k.strip(), v.strip()) for k, _, v in (line.partition(":") for line in lines)], body
+
+
+def _values(http: list[tuple[str, str]], name: str) -> list[str]:
+    """The items of a header that holds a list, in lower case."""
+    return [item.strip().lower() for k, v in http if k.lower() == name for item in v.split(",")]
+
+
+def _joined(body: bytes) -> bytes:
+    """A chunked body in one piece. Crawlers may have joined it already; then it stays as it is."""
+    parts, at = [], 0
+    while size := _CHUNK.match(body, at):
+        length = int(size[1], 16)
+        if not length:
+            return b"".join(parts)
+        parts.append(body[size.end() : size.end() + length])
+        at = size.end() + length + 2
+    return b"".join(parts) + body[at:]
+
+
+def _unpacked(body: bytes, codec: str) -> bytes:
+    """A compressed body's content, as far as it is whole. A body that is not compressed stays as it is."""
+    parts = []
+    try:
+        with pa.CompressedInputStream(pa.BufferReader(body), codec) as stream:
+            while part := stream.read(1024):
+                parts.append(part)
+    except OSError:
+        pass
+    return b"".join(parts) or body
 
 
 def _decoded(body: bytes, content_type: str) -> str:
@@ -59,7 +92,12 @@ def _decoded(body: bytes, content_type: str) -> str:
 def derive(headers: dict[str, str], block: bytes) -> list[dict]:
     """The metadata and the conversion record of one response."""
     status, http, body = _http(block)
-    page = _decoded(body, next((v for k, v in http.items() if k.lower() == "content-type"), ""))
+    if "chunked" in _values(http, "transfer-encoding"):
+        body = _joined(body)
+    content = body
+    for coding in reversed(_values(http, "content-encoding")):
+        content = _unpacked(content, CODECS[coding]) if coding in CODECS else content
+    page = _decoded(content, next((v for k, v in http if k.lower() == "content-type"), ""))
     shown = _HIDDEN.sub(" ", page)
     source, address = headers.get("WARC-Record-ID", ""), headers.get("WARC-Target-URI", "")
     payload = headers.get("WARC-Payload-Digest") or digest(body)

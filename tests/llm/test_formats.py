@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import os
 from collections import Counter
@@ -154,3 +155,31 @@ def test_derivatives_refer_to_their_source(spark):
         assert bytes(row.record).startswith(b"WARC/1.1\r\n") and bytes(row.record).endswith(bytes(row.block) + b"\r\n\r\n")
     page = json.loads(bytes(about.block))
     assert page["source"] == headers and page["title"] == "A & B" and page["links"] == ["http://a.example/x?a=1&b=2"]
+
+
+def _derived(head: str, body: bytes) -> tuple[dict, str]:
+    about, text = web_archive.derive({}, f"HTTP/1.1 200 OK\r\n{head}\r\n\r\n".encode() + body)
+    return json.loads(about["block"]), text["block"].decode()
+
+
+def test_repeated_headers_are_kept():
+    about, _ = _derived("Set-Cookie: a=1\r\nLink: </x>\r\nSet-Cookie: b=2", b"")
+    assert about["http_headers"] == [["Set-Cookie", "a=1"], ["Link", "</x>"], ["Set-Cookie", "b=2"]]
+
+
+def test_chunked_and_compressed_bodies_are_decoded():
+    page = f"<p>{prose(1, 3000)}</p><a href='http://a.example/'>é</a>".encode()
+    packed = gzip.compress(page)
+    chunks = lambda data: b"".join(b"%X;x=y\r\n%s\r\n" % (len(data[i : i + 999]), data[i : i + 999]) for i in range(0, len(data), 999))
+    plain = _derived("A: b", page)[1]
+    for head, body, payload in (
+        ("Transfer-Encoding: chunked", chunks(page) + b"0\r\n\r\n", page),
+        ("content-encoding: GZIP", packed, packed),
+        ("Transfer-Encoding: chunked\r\nContent-Encoding: gzip", chunks(packed) + b"0\r\nA: b\r\n\r\n", packed),
+        ("Transfer-Encoding: chunked\r\nContent-Encoding: gzip", page, page),  # decoded when it was stored
+    ):
+        about, text = _derived(head, body)
+        assert text == plain and about["links"] == ["http://a.example/"]
+        assert about["payload_digest"] == web_archive.digest(payload) and about["payload_length"] == len(payload)
+    cut = _derived("Content-Encoding: gzip", packed[: len(packed) // 2])[1]
+    assert len(cut) > len(plain) / 3 and plain.startswith(cut)
