@@ -2,8 +2,8 @@
 
 Each rule's regular expression is turned into a Boolean query over
 trigrams that any match must contain. A task indexes each batch of texts it
-reads: one posting list, a bitmap over the batch's texts, for each trigram
-that some query names. Intersecting and uniting the lists leaves candidate
+reads: it goes through the texts' trigrams once and enters each one that some
+query names in its posting list, a bitmap over the batch's texts. Intersecting and uniting the lists leaves candidate
 texts, and only those are searched with the expression itself. A rule
 without mandatory trigrams searches every text. Indexing batches where they
 are read needs no shuffle and bounds the index by the batch.
@@ -22,6 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pvlake.llm import words
+
 SPAN = "struct<kind:string,start:int,end:int>"
 
 
@@ -101,6 +103,27 @@ def trigram_query(pattern: str) -> list[list[set[str]]]:
     return clauses
 
 
+def postings(texts: pa.Array, names: list[str]) -> dict[str, np.ndarray]:
+    """For each trigram of ``names``, which texts contain it. One beyond ASCII is known by its bytes, three at a time."""
+    grams = {name: [name.encode()[i : i + 3] for i in range(len(name.encode()) - 2)] for name in names}
+    rows = {gram: row for row, gram in enumerate(sorted({g for own in grams.values() for g in own}), 1)}
+    row_of = np.zeros(1 << 24, np.uint16)
+    for gram, row in rows.items():
+        row_of[int.from_bytes(gram, "little")] = row
+    held = np.zeros((len(rows) + 1, len(texts)), bool)
+    done = 0
+    for part in words.in_pieces(texts):
+        data, offsets = words.column_bytes(part)
+        data = data.astype(np.uint32)
+        row = row_of[data[:-2] | data[1:-1] << 8 | data[2:] << 16]
+        at = np.flatnonzero(row)
+        text = np.searchsorted(offsets, at, "right") - 1
+        whole = at + 3 <= offsets[text + 1]
+        held[row[at[whole]], done + text[whole]] = True
+        done += len(part)
+    return {name: np.all([held[rows[gram]] for gram in own], axis=0) for name, own in grams.items()}
+
+
 def _search(rule: Rule, text: str) -> list[tuple[int, str, int]]:
     found = re.finditer(rule.pattern, text, re.ASCII)
     return [(m.start(), rule.kind, m.end()) for m in found if len(m[rule.group]) >= rule.least]
@@ -119,13 +142,12 @@ def secret_spans(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
     @F.arrow_udf(f"array<{SPAN}>")
     def scan(texts: pa.Array) -> pa.Array:
         texts = texts.fill_null("")
-        low = pc.ascii_lower(texts)
-        postings = {t: np.asarray(pc.match_substring(low, t)) for t in names}
+        index = postings(pc.ascii_lower(texts), names)
         spans: list[list] = [[] for _ in range(len(texts))]
         for order, (rule, query) in enumerate(zip(rules, queries)):
             hits = np.ones(len(texts), bool)
             for clause in query:
-                hits &= np.any([np.all([postings[t] for t in option], axis=0) for option in clause], axis=0)
+                hits &= np.any([np.all([index[t] for t in option], axis=0) for option in clause], axis=0)
             for i in np.flatnonzero(hits):
                 spans[i] += [(start, order, kind, end) for start, kind, end in _search(rule, texts[i].as_py())]
         rows = [[{"kind": k, "start": a, "end": b} for a, _, k, b in sorted(found)] for found in spans]
