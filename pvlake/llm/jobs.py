@@ -8,11 +8,12 @@ Each job takes a session and the folder with the tables ``documents``
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pvlake.llm import decontaminate, mixing, quality, repeats, secrets, simhash, token_counts
+from pvlake.llm import decontaminate, line_runs, mixing, quality, repeats, secrets, simhash, token_counts
 from pvlake.session import scratch_path
 from pvlake.sources.tables import read_table
 
@@ -100,3 +101,18 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's SimHash in hex and the least doc_id of its group: doc_id, fingerprint, component_id."""
     groups = simhash.near_duplicates(read_table(spark, tables_dir, "documents"), shingle=3, most=2)
     return groups.withColumn("fingerprint", simhash.as_hex(F.col("fingerprint")))
+
+
+def common_lines(spark: SparkSession, tables_dir: str, batches: int = 4) -> DataFrame:
+    """What is left of each document without the lines it shares with at least two later or earlier ones.
+
+    The table's files are taken in as ``batches`` arrivals. A common line stays
+    in the document with the greatest id. Returns doc_id, n_lines, n_dropped
+    and the SHA-256 of the lines kept.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    runs = line_runs.LineRuns(spark, f"lines_{uuid.uuid4().hex}", documents=3, chars=20)
+    arrival = F.pmod(F.xxhash64("_metadata.file_path"), F.lit(batches))
+    for batch in range(batches):
+        runs.add(docs.where(arrival == batch), batch)
+    return runs.drop_common(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
