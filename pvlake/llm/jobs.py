@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pvlake.llm import decontaminate, line_runs, mixing, quality, repeats, secrets, simhash, token_counts
+from pvlake.llm import decontaminate, line_runs, mixing, quality, repeats, search, secrets, simhash, token_counts
 from pvlake.session import scratch_path
 from pvlake.sources.tables import read_table
 
@@ -116,3 +116,8 @@ def common_lines(spark: SparkSession, tables_dir: str, batches: int = 4) -> Data
     for batch in range(batches):
         runs.add(docs.where(arrival == batch), batch)
     return runs.drop_common(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each test item best: item_id, rank, doc_id, score."""
+    return search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), k=20)
