@@ -9,6 +9,7 @@ or, where the session's master comes from ``spark-defaults.conf``, run
 ``python -m pvlake <command> [options]``.  Commands::
 
     ingest-logs     --folder hdfs:///logs/2024-03-05 --output hdfs:///tables/pv-0305 [--quarantine PATH]
+    logs-to-reports --folder hdfs:///logs --output hdfs:///runs/2024-03
     publish-logs    --folder hdfs:///logs/2024-03-05 --brokers b1:9092 [--topic pageview-raw]
     ingest-topic    --brokers b1:9092 --lake hdfs:///lake --checkpoint hdfs:///checkpoints/ingest
     backfill-lake   --table hdfs:///tables/pv-0305 --lake hdfs:///lake-batch
@@ -24,7 +25,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 
-from pvlake.jobs import ingest, lake, report_runs, reports
+from pvlake.jobs import ingest, lake, log_run, report_runs, reports
 from pvlake.session import build_session
 from pvlake.sources import tables
 from pvlake.sources.sinks import write_parquet
@@ -40,6 +41,10 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--output", required=True)
     s.add_argument("--quarantine", help="also write the bad lines with their reason here")
 
+    s = sub.add_parser("logs-to-reports", help="log files to a lake, a quarantine table and the traffic reports")
+    s.add_argument("--folder", required=True)
+    s.add_argument("--output", required=True)
+
     s = sub.add_parser("publish-logs", help="send every line of a log folder to the topic")
     s.add_argument("--folder", required=True)
     s.add_argument("--brokers", required=True)
@@ -90,6 +95,8 @@ def main(argv: list[str] | None = None) -> None:
             ingest.ingest_with_quarantine(spark, args.folder, args.output, args.quarantine)
         else:
             ingest.ingest_log_folder(spark, args.folder, args.output)
+    elif args.command == "logs-to-reports":
+        log_run.run_logs_to_reports(spark, args.folder, args.output).show(truncate=False)
     elif args.command == "publish-logs":
         ingest.publish_log_folder(spark, args.folder, args.brokers, args.topic)
     elif args.command == "ingest-topic":

@@ -17,7 +17,7 @@ from pvlake.functions.time import view_date
 from pvlake.plans.breakdowns import domain_daily_traffic
 from pvlake.schema import LAKE_PARTITIONS, LAKE_SCHEMA
 from pvlake.session import use_utc
-from pvlake.sources.lake import is_stream_sink, read_lake
+from pvlake.sources.lake import is_stream_sink, read_lake, spread_by_size
 
 REPORT_SCHEMA = "view_date date, domain string, views bigint, views_with_guid bigint, visitors bigint"
 # Rows per compacted file: about a few hundred MB of Parquet for page views.
@@ -66,36 +66,33 @@ def read_daily_traffic(spark: SparkSession, table_path: str) -> DataFrame:
     )
 
 
+def _snapshot(lake: DataFrame) -> tuple:
+    """Number of rows, and newest and total modification time by row, of the lake's present files."""
+    changed = F.unix_micros("_metadata.file_modification_time").cast("decimal(38,0)")
+    return tuple(lake.select(changed.alias("changed")).agg(F.count(F.lit(1)), F.max("changed"), F.sum("changed")).first())
+
+
 def compact_lake(spark: SparkSession, lake_root: str, output_root: str,
                  target_rows_per_file: int = TARGET_ROWS_PER_FILE) -> None:
     """Write a batch lake's rows as a new lake of few large files per date partition.
 
-    Each partition gets ceil(rows / target_rows_per_file) files, rows spread
-    over them by hash, so even a busy day is written by many tasks. The old
-    lake stays as it is. Fails if ``output_root`` exists, or if the old lake
-    changed while it was read: the new one then lacks rows and must not be
-    used. A streaming sink's folder is refused, since its readers follow the
-    sink's commit log and not the files in the partitions.
+    Each partition gets ceil(rows / target_rows_per_file) files, or as many as
+    it has now if those are fewer, with rows spread over them by hash, so even
+    a busy day is written by many tasks. The old lake stays as it is. Fails if
+    ``output_root`` exists, or if the old lake changed while it was read: the
+    new one then lacks rows and must not be used. A streaming sink's folder is
+    refused, since its readers follow the sink's commit log and not the files
+    in the partitions.
     """
     use_utc(spark)
     if is_stream_sink(spark, lake_root):
         raise ValueError(f"{lake_root} is a streaming sink's folder; compact batch lakes only")
     lake = read_lake(spark, lake_root)
-    counts = lake.groupBy(*LAKE_PARTITIONS).agg(F.count(F.lit(1)).alias("_rows"))
-    files = counts.select(
-        *[F.col(c).alias(f"_{c}") for c in LAKE_PARTITIONS],
-        F.ceil(F.col("_rows") / F.lit(target_rows_per_file)).alias("_files"),
-    )
-    columns = [f.name for f in LAKE_SCHEMA.fields]
-    slot = F.pmod(F.xxhash64(*columns), F.col("_files"))
-    (
-        lake.join(files, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in LAKE_PARTITIONS])
-        .select(*columns, slot.alias("_slot"))
-        .repartition(*[F.col(c) for c in LAKE_PARTITIONS], F.col("_slot"))
-        .drop("_slot")
-        .write.partitionBy(*LAKE_PARTITIONS).parquet(output_root)
-    )
-    if set(read_lake(spark, lake_root).inputFiles()) != set(lake.inputFiles()):
+    before = _snapshot(lake)
+    rows = lake.select(*[f.name for f in LAKE_SCHEMA.fields])
+    spread = spread_by_size(rows, target_rows_per_file, files_per_partition(spark, lake_root))
+    spread.write.partitionBy(*LAKE_PARTITIONS).parquet(output_root)
+    if _snapshot(read_lake(spark, lake_root)) != before:
         raise RuntimeError(f"{lake_root} changed during compaction; discard {output_root} and run again")
 
 

@@ -8,6 +8,8 @@ number of input splits or topic partitions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -111,6 +113,17 @@ def quarantine_lines(lines: DataFrame, column: str = "line") -> DataFrame:
     )
 
 
+def first_copies(lines: DataFrame, position: Sequence[str] = ("file_name", "line_no"), column: str = "line") -> DataFrame:
+    """Each distinct text among the clean lines once, with the position at which it comes first.
+
+    Clean lines are those that ``quarantine_lines`` leaves out. Texts are
+    equal character for character; a text that was shipped many times is
+    reduced within each input split before the shuffle.
+    """
+    clean = lines.where(_reason(split_fields(column), F.col(column)).isNull())
+    return clean.groupBy(column).agg(F.min(F.struct(*position)).alias("_first")).select("_first.*", column)
+
+
 def null_profile(lines: DataFrame, column: str = "line") -> DataFrame:
     """Per typed column, how many lines carry a value the parser turns into NULL.
 

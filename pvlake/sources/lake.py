@@ -34,6 +34,30 @@ def spread_by_date(rows: DataFrame, files_per_partition: int | None) -> DataFram
     return rows.repartition(*[F.col(c) for c in LAKE_PARTITIONS], slot)
 
 
+def spread_by_size(rows: DataFrame, target_rows_per_file: int, files: DataFrame | None = None) -> DataFrame:
+    """Shuffle lake rows so that every date partition gets files of about ``target_rows_per_file`` rows.
+
+    Rows are hashed over the files of their date, so even a busy day is
+    written by many tasks. ``files`` (year, month, day, files) limits the
+    number of files of each date.
+    """
+    counts = rows.groupBy(*LAKE_PARTITIONS).agg(F.count(F.lit(1)).alias("_rows"))
+    wanted = F.ceil(F.col("_rows") / F.lit(target_rows_per_file))
+    if files is not None:
+        counts = counts.join(files, [counts[c].eqNullSafe(files[c]) for c in LAKE_PARTITIONS]).select(
+            *[counts[c] for c in LAKE_PARTITIONS], "_rows", "files"
+        )
+        wanted = F.least(wanted, F.col("files"))
+    counts = counts.select(*[F.col(c).alias(f"_{c}") for c in LAKE_PARTITIONS], wanted.alias("_files"))
+    slot = F.pmod(F.xxhash64(*rows.columns), F.col("_files"))
+    return (
+        rows.join(counts, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in LAKE_PARTITIONS])
+        .select(*rows.columns, slot.alias("_slot"))
+        .repartition(*[F.col(c) for c in LAKE_PARTITIONS], F.col("_slot"))
+        .drop("_slot")
+    )
+
+
 def is_stream_sink(spark: SparkSession, root: str) -> bool:
     """True when ``root`` holds a streaming file sink's commit log."""
     try:

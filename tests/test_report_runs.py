@@ -72,3 +72,17 @@ def test_day_upsert_filter_reaches_the_scan(spark, data_dir, scratch, capsys):
     pageviews.where(_on_days(pageviews["timeCreate"], [dt.date(2024, 3, 5)])).explain("formatted")
     text = capsys.readouterr().out
     assert "GreaterThanOrEqual(timeCreate" in text and "LessThan(timeCreate" in text
+
+
+def test_csv_reports_keep_domains_as_stored(spark, scratch):
+    domains = [" a.example", "a.example", "a.example ", "\ta.example", "", None, 'b;"c".example']  # made-up spellings
+    views = spark.createDataFrame([(d, 2, "", i, None) for i, d in enumerate(domains)],
+                                  "domain string, locId int, referer string, guid long, ip long")
+    views = views.selectExpr("*", "timestamp'2024-03-01' AS timeCreate", "timestamp'2024-03-01' AS cookieCreate")
+    reader = spark.read.option("header", True).option("sep", ";").option("escape", "\\").option(
+        "ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    report_runs.write_csv(visitors.favourite_domain(views), f"{scratch}/exe1")
+    assert {r.domain for r in reader.csv(f"{scratch}/exe1").collect()} == set(domains)
+    long = report_runs.write_traffic_reports(views, f"{scratch}/traffic")
+    assert [r.domain for r in reader.csv(f"{scratch}/traffic/topDomainByGuid").collect()] == [
+        r.item for r in long.where("report = 'topDomainByGuid'").orderBy("rank").collect()]
