@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pvlake.plans import ads, approx, audience, breakdowns, graphs, sessions, traffic, visitors
+from pvlake.plans import ads, anomalies, approx, audience, breakdowns, graphs, interests, sessions, traffic, visitors
 from pvlake.session import use_utc
 from pvlake.sources import tables
 
@@ -167,6 +167,10 @@ def new_visitor_share_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return breakdowns.new_visitor_share_daily(_pageviews(spark, tables_dir))
 
 
+def traffic_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return anomalies.traffic_anomalies(_pageviews(spark, tables_dir))
+
+
 # Sessions and audience.
 
 def visitor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,6 +197,18 @@ def cookie_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audience.cookie_cohort_retention(_pageviews(spark, tables_dir))
 
 
+def session_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions.session_sources(_pageviews(spark, tables_dir), tables.referrer_sources(spark, tables_dir))
+
+
+def audience_reach_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audience.audience_reach_plan(_pageviews(spark, tables_dir))
+
+
+def visitor_interests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return interests.visitor_interests(_pageviews(spark, tables_dir))
+
+
 # Approximate reports.
 
 def approx_shared_ips(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -55,8 +55,13 @@ def _tagged_values(name: str) -> Column:
 
 
 def fragments(views: DataFrame, key: str, ts: str, gap_seconds: int, bucket_seconds: int = 3600,
-              entry_columns: Sequence[str] = ("domain", "path"), distinct_columns: Sequence[str] = ()) -> DataFrame:
-    """One row per fragment: start, end, view count, entry key and distinct values."""
+              entry_columns: Sequence[str] = ("domain", "path"), distinct_columns: Sequence[str] = (),
+              start_column: str | None = None) -> DataFrame:
+    """One row per fragment: start, end, view count, entry key and distinct values.
+
+    With ``start_column``, also its distinct non-NULL values among all views
+    at the fragment's first instant.
+    """
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(ts)
     gap = _micros(ts) - _micros(F.lag(ts).over(in_bucket))
     tagged = (
@@ -65,12 +70,17 @@ def fragments(views: DataFrame, key: str, ts: str, gap_seconds: int, bucket_seco
         .withColumn("_frag", F.sum("_new").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
     )
     values = [_tagged_values(c) for c in distinct_columns]
+    first = []
+    if start_column:
+        opened = F.last(F.when(F.col("_new") == 1, F.col(ts)), ignorenulls=True)
+        tagged = tagged.withColumn("_opened", opened.over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
+        first = [F.collect_set(F.when(F.col("_opened") == F.col(ts), F.col(start_column))).alias("_at_start")]
     return tagged.groupBy(key, "_bucket", "_frag").agg(
         F.min(ts).alias("_start"),
         F.max(ts).alias("_end"),
         F.count(F.lit(1)).alias("_views"),
         F.min(entry_key(ts, entry_columns)).alias("_entry"),
-        *([F.flatten(F.array(*values)).alias("_values")] if values else []),
+        *([F.flatten(F.array(*values)).alias("_values")] if values else []), *first,
     ).drop("_bucket", "_frag")
 
 
@@ -83,6 +93,11 @@ def merge_fragments(frags: DataFrame, key: str, gap_seconds: int, distinct_colum
         "session_start",
         F.max(F.when(F.col("_starts"), F.col("_start"))).over(ordered.rowsBetween(Window.unboundedPreceding, 0)),
     )
+    # Only fragments that open a session say what it started with.
+    opening = F.when(F.col("_start") == F.col("session_start"), F.col("_at_start")) if "_at_start" in frags.columns else None
+    first = [] if opening is None else [F.array_distinct(F.flatten(F.collect_set(opening))).alias("at_start")]
+    if distinct_columns and first:
+        raise ValueError("a session has either distinct values or values at its start")
     if distinct_columns:
         # One row per session and value; a fragment's views count with its first value only.
         chained = (
@@ -98,13 +113,13 @@ def merge_fragments(frags: DataFrame, key: str, gap_seconds: int, distinct_colum
         F.max("_end").alias("session_end"),
         F.sum("_views").cast("long").alias("views"),
         F.min("_entry").alias("entry"),
-        *[F.count_if(F.col("_value.column") == c).alias(f"{c}s") for c in distinct_columns],
+        *[F.count_if(F.col("_value.column") == c).alias(f"{c}s") for c in distinct_columns], *first,
     )
 
 
 def sessionize(views: DataFrame, key: str = "guid", ts: str = "timeCreate", gap_seconds: int = 1800,
                bucket_seconds: int = 3600, entry_columns: Sequence[str] = ("domain", "path"),
-               distinct_columns: Sequence[str] = ()) -> DataFrame:
+               distinct_columns: Sequence[str] = (), start_column: str | None = None) -> DataFrame:
     """One row per session of each ``key``.
 
     A session starts at a key's first view and at every view more than
@@ -112,8 +127,10 @@ def sessionize(views: DataFrame, key: str = "guid", ts: str = "timeCreate", gap_
     ``gap_seconds`` continues it).  Columns: key, session_start,
     session_end, views, ``entry`` (struct of the entry row's
     ``entry_columns``) and, for each of ``distinct_columns``, its number
-    of distinct non-NULL values in the session.  ``views`` must have no
-    NULL key or time.
+    of distinct non-NULL values in the session.  With ``start_column``,
+    which excludes ``distinct_columns``, ``at_start`` holds its distinct
+    non-NULL values among all views at session_start.  ``views`` must have
+    no NULL key or time.
     """
-    frags = fragments(views, key, ts, gap_seconds, bucket_seconds, entry_columns, distinct_columns)
+    frags = fragments(views, key, ts, gap_seconds, bucket_seconds, entry_columns, distinct_columns, start_column)
     return merge_fragments(frags, key, gap_seconds, distinct_columns)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pvlake.operators.coverage import greedy_cover
 from pvlake.functions.time import view_date, week_monday
 
 
@@ -97,6 +98,21 @@ def cookie_cohort_retention(pageviews: DataFrame) -> DataFrame:
     )
 
 
+def audience_reach_plan(pageviews: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` domains on which an advertiser reaches the most visitors together.
+
+    Domains are chosen one after another, each adding the most visitors that
+    were seen on none of those before it; ties go to the lesser name.
+    ``visitors`` are all of a domain's, ``new_visitors`` those it adds,
+    ``reached`` those seen on any domain so far and ``share`` their percentage
+    of all visitors.
+    """
+    seen = pageviews.where("guid IS NOT NULL AND domain IS NOT NULL").select("guid", "domain")
+    plan = greedy_cover(seen, "domain", "guid", k)
+    return plan.select("step", "domain", F.col("members").alias("visitors"), F.col("added").alias("new_visitors"),
+                       F.col("covered").alias("reached"), (100 * F.col("covered") / F.col("total")).alias("share"))
+
+
 ROLLING_ACTIVE_VISITORS_SQL = """
 WITH a AS (
   SELECT DISTINCT guid, CAST(timezone('UTC', timeCreate) AS DATE) AS d

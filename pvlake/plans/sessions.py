@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pvlake.operators.sessions import sessionize
+from pvlake.plans.traffic import matching_addresses
 
 SESSION_GAP_SECONDS = 1_800
 
@@ -48,6 +49,36 @@ def landing_pages(pageviews: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
     )
 
 
+def session_sources(pageviews: DataFrame, sources: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Per row of a label/pattern table: the sessions, visitors and views that the source brings in.
+
+    A whole session is credited to every source whose pattern matches a
+    referer of its first instant. Sessions without any such source are in a
+    row of their own, with a NULL label. Sources that bring nothing have 0.
+    """
+    visits = pageviews.where(F.col("guid").isNotNull() & F.col("timeCreate").isNotNull())
+    s = sessionize(visits.select("guid", "timeCreate", "referer"), gap_seconds=gap_seconds, entry_columns=(),
+                   start_column="referer")
+    hits = matching_addresses(pageviews, sources).select("referer", "pattern")
+    opened = s.select("guid", "session_start", "views", F.explode_outer("at_start").alias("referer"))
+    credited = (
+        opened.join(hits, "referer", "left").groupBy("guid", "session_start")
+        .agg(F.max("views").alias("views"), F.collect_set("pattern").alias("patterns"))
+        .select("guid", "views", F.explode_outer("patterns").alias("pattern"))
+    )
+    totals = credited.groupBy(F.col("pattern").alias("credited")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.count_if(F.col("views") == 1).alias("bounces"),
+        F.sum("views").alias("views"), F.count_distinct("guid").alias("visitors"),
+    )
+    # A NULL pattern matches nothing, which is not the same as the row for sessions without a source.
+    named = sources.select("source", "pattern", F.lit(False).alias("none"))
+    none = sources.sparkSession.createDataFrame([(None, None, True)], named.schema)
+    same = (F.col("pattern") == F.col("credited")) | (F.col("none") & F.col("credited").isNull())
+    return named.unionByName(none).join(totals, same, "left").select(
+        "source", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("sessions", "bounces", "views", "visitors")]
+    )
+
+
 _SESSIONS_CTE = """
 WITH v AS (
   SELECT guid, timeCreate, domain, path,
@@ -92,3 +123,20 @@ SELECT e.entry_domain AS domain, e.entry_path AS path, count(*) AS sessions,
 FROM g JOIN e ON g.guid = e.guid AND g.sid = e.sid
 GROUP BY 1, 2
 """
+
+SESSION_SOURCES_SQL = _SESSIONS_CTE + """
+, m AS (
+  SELECT DISTINCT g.guid, g.sid, g.views, r.source
+  FROM g JOIN s ON s.guid = g.guid AND s.sid = g.sid AND s.timeCreate = g.session_start
+  JOIN pageviews p ON p.guid = s.guid AND p.timeCreate = s.timeCreate
+  JOIN referrer_sources r ON regexp_matches(p.referer, r.pattern)
+), c AS (
+  SELECT * FROM m
+  UNION ALL
+  SELECT guid, sid, views, NULL FROM g WHERE NOT EXISTS (SELECT 1 FROM m WHERE m.guid = g.guid AND m.sid = g.sid)
+), l AS (SELECT source FROM referrer_sources UNION ALL SELECT NULL)
+SELECT l.source, count(c.guid) AS sessions, count(*) FILTER (WHERE c.views = 1) AS bounces,
+       CAST(coalesce(sum(c.views), 0) AS BIGINT) AS views, count(DISTINCT c.guid) AS visitors
+FROM l LEFT JOIN c ON l.source IS NOT DISTINCT FROM c.source
+GROUP BY l.source
+"""

@@ -74,6 +74,12 @@ def referrer_share(pageviews: DataFrame, sources: list[tuple[str, str]] | None =
     return counts.select("source", percentage(F.col("views"), F.col("total")).alias("rate"))
 
 
+def matching_addresses(pageviews: DataFrame, sources: DataFrame) -> DataFrame:
+    """Distinct referers with every pattern of ``sources`` they match (referer, pattern, _views)."""
+    addresses = pageviews.where("referer IS NOT NULL").groupBy("referer").agg(F.count(F.lit(1)).alias("_views"))
+    return addresses.join(sources.select("pattern").distinct(), F.expr("referer rlike pattern"))
+
+
 def referrer_share_by_source(pageviews: DataFrame, sources: DataFrame) -> DataFrame:
     """Matching views and their percentage for every row of a label/pattern table.
 
@@ -82,11 +88,7 @@ def referrer_share_by_source(pageviews: DataFrame, sources: DataFrame) -> DataFr
     labels keep their own patterns; a NULL pattern matches nothing.
     """
     total = pageviews.agg(F.count(F.lit(1))).scalar()
-    addresses = pageviews.where("referer IS NOT NULL").groupBy("referer").agg(F.count(F.lit(1)).alias("_views"))
-    hits = (
-        addresses.join(sources.select("pattern").distinct(), F.expr("referer rlike pattern"))
-        .groupBy("pattern").agg(F.sum("_views").alias("views"))
-    )
+    hits = matching_addresses(pageviews, sources).groupBy("pattern").agg(F.sum("_views").alias("views"))
     return (
         sources.select("source", "pattern").join(hits, "pattern", "left")
         .select("source", F.coalesce("views", F.lit(0)).alias("views"))

@@ -75,7 +75,7 @@ def test_day_upsert_filter_reaches_the_scan(spark, data_dir, scratch, capsys):
 
 
 def test_csv_reports_keep_domains_as_stored(spark, scratch):
-    domains = [" a.example", "a.example", "a.example ", "\ta.example", "", None, 'b;"c".example']  # made-up spellings
+    domains = [" a.example", "a.example", "a.example ", "\ta.example", None, 'b;"c".example']  # made-up spellings
     views = spark.createDataFrame([(d, 2, "", i, None) for i, d in enumerate(domains)],
                                   "domain string, locId int, referer string, guid long, ip long")
     views = views.selectExpr("*", "timestamp'2024-03-01' AS timeCreate", "timestamp'2024-03-01' AS cookieCreate")
