@@ -5,7 +5,8 @@ of words. Each source fills as many output slots as its target asks for.
 Every slot draws its output shard, which makes the source counts of a shard
 multinomial while the totals stay exact. A slot finds its block through a
 pseudorandom permutation of the source's block numbers, so each pass over a
-source takes every block once, and slots and blocks are joined by number.
+source takes every block once, and slots and blocks are joined by number. The
+last slot of a source is cut to the words that are still due.
 
 Everything follows from hashes of the data and a seed, so reruns and
 recomputed tasks agree.
@@ -116,19 +117,34 @@ def _permuted(index: pa.Array, size: pa.Array, seed: pa.Array) -> pa.Array:
 
 
 def draw(targets: DataFrame, seed: int) -> DataFrame:
-    """Output slots (shard, slot, key, block) for the sources of ``source_targets``."""
-    slots = F.coalesce(F.round(F.col("target") / F.col("source_size") * F.col("blocks")), F.lit(0)).cast("long")
+    """Output slots (shard, slot, key, block, due) for the sources of ``source_targets``.
+
+    ``due`` is the number of words that a slot takes from its block at most.
+    The last block of a source, which may be short, ends every pass, so that
+    the slots of an unfinished pass are all full but the last.
+    """
+    words_due = F.round("target").cast("long")
+    passes = F.coalesce(F.floor(F.try_divide(words_due, F.col("source_size"))), F.lit(0))
+    rest = words_due - passes * F.col("source_size")
+    slots = passes * F.col("blocks") + F.ceil(rest / BLOCK_WORDS)
     shards = F.ceil(F.sum("slots").over(Window.partitionBy()) / SHARD_BLOCKS)
-    sources = targets.withColumn("slots", slots).withColumn("shards", shards).where("slots > 0")
-    runs = sources.select("*", F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / SHARD_BLOCKS))).alias("run"))
+    sources = targets.withColumns({"passes": passes, "rest": rest, "slots": slots}).withColumn("shards", shards)
+    runs = sources.where("slots > 0").select(
+        "*", F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / SHARD_BLOCKS))).alias("run")
+    )
     first = F.col("run") * SHARD_BLOCKS
     last = F.least(first + SHARD_BLOCKS, F.col("slots")) - 1
     one = runs.repartition("key", "run").select("*", F.explode(F.sequence(first, last)).alias("n"))
-    turn = F.xxhash64(F.lit(seed), "key", F.floor(F.col("n") / F.col("blocks")))
+    turn = F.floor(F.col("n") / F.col("blocks"))
+    index = F.col("n") % F.col("blocks")
+    permuted = _permuted(index, F.greatest(F.col("blocks") - 1, F.lit(1)), F.xxhash64(F.lit(seed), "key", turn))
     return one.select(
         F.pmod(F.xxhash64(F.lit(seed), "key", "n", F.lit("shard")), "shards").alias("shard"),
         F.xxhash64(F.lit(seed), "key", "n", F.lit("slot")).alias("slot"),
-        "key", _permuted(F.col("n") % F.col("blocks"), "blocks", turn).alias("block"),
+        "key", F.when(index == F.col("blocks") - 1, index).otherwise(permuted).alias("block"),
+        F.when(turn < F.col("passes"), BLOCK_WORDS).otherwise(
+            F.least(F.lit(BLOCK_WORDS), F.col("rest") - BLOCK_WORDS * index)
+        ).cast("int").alias("due"),
     )
 
 
@@ -168,7 +184,15 @@ def mix(placed: DataFrame, targets: DataFrame, seed: int = 1) -> DataFrame:
 
     ``placed`` comes from ``place`` and ``targets`` from ``source_targets``.
     Ordered by shard, slot and offset, the rows are the training text. A
-    block is taken at most MOST_PASSES times, so no document exceeds that.
+    block is taken at most MOST_PASSES times, so no document exceeds that, and
+    a source's words add up to its target, rounded.
     """
     # The slots grow with the text, but Spark guesses them to be as few as the sources and would broadcast them.
-    return pack(placed).join(draw(targets, seed).hint("merge"), ["key", "block"])
+    taken = pack(placed).join(draw(targets, seed).hint("merge"), ["key", "block"])
+    before = F.greatest(F.col("offset") - F.col("block") * BLOCK_WORDS, F.lit(0))
+    left = F.least(F.col("n_words"), F.col("due") - before)
+    taken = taken.withColumn("_left", left).where("_left > 0")
+    head = F.regexp_substr("text", F.concat(F.lit(r"^(?:[ \t-\r]*[^ \t-\r]+){"), F.col("_left"), F.lit("}")))
+    whole = F.col("_left") == F.col("n_words")
+    text = {"text": F.when(whole, F.col("text")).otherwise(head)} if "text" in placed.columns else {}
+    return taken.withColumns({**text, "n_words": F.col("_left")}).drop("_left", "due")

@@ -9,6 +9,7 @@ there.
 from __future__ import annotations
 
 import base64
+import re
 
 import pyarrow as pa
 import tiktoken
@@ -19,6 +20,8 @@ from pvlake.session import scratch_path
 
 # How text is split before byte pairs are merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Runs of white space so long that the expression would fail on them; they are encoded by themselves.
+LONG_RUN = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 # Lengths per range; ranges are summed first.
 RANGE = 1024
 
@@ -35,6 +38,18 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     return _encodings[key]
 
 
+def count_tokens(encoding: tiktoken.Encoding, text: str) -> int:
+    """A text's length in tokens."""
+    total = at = 0
+    for run in LONG_RUN.finditer(text):
+        # The expression leaves the last space of a run to what follows.
+        end = run.end() - (run.end() < len(text))
+        total += len(encoding.encode_ordinary(text[at : run.start()]))
+        total += len(encoding._encode_single_piece(text[run.start() : end]))
+        at = end
+    return total + len(encoding.encode_ordinary(text[at:]))
+
+
 def token_count(ranks_file: str) -> callable:
     """A column function: a text's length in tokens; null and empty texts have 0.
 
@@ -46,8 +61,8 @@ def token_count(ranks_file: str) -> callable:
 
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
-        encode = _encoding(ranks).encode_ordinary
-        return pa.array([len(encode(text.as_py() or "")) for text in texts], pa.int64())
+        encoding = _encoding(ranks)
+        return pa.array([count_tokens(encoding, text.as_py() or "") for text in texts], pa.int64())
 
     return count
 

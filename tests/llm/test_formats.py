@@ -51,12 +51,20 @@ def test_targets_and_taken_words(spark):
         by_source[row.key] += row.n_words
         assert len(row.text.encode().split()) == row.n_words <= mixing.BLOCK_WORDS
     assert all(taken[row.doc_id] <= 2 * row.size for row in docs.collect())
-    assert all(abs(by_source[key] - target) <= 1.5 * mixing.BLOCK_WORDS for key, target in found.items())
+    assert all(abs(by_source[key] - target) <= 0.5 for key, target in found.items())
     parts = {(row.doc_id, row.block): row.text for row in rows}
     twice = next(row for row in docs.collect() if taken[row.doc_id] == 2 * row.size > 300)
     assert "".join(text for (doc, _), text in sorted(parts.items()) if doc == twice.doc_id) == twice.text
 
 
+def test_small_sources_and_sources_without_words(spark, scratch):
+    rows = [(i, prose(i, 100), f"s{i}") for i in range(5)] + [(8, None, "none"), (9, "", "none"), (10, " ", None), (11, prose(1, 130), "t")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{scratch}/documents.parquet")
+    found = jobs.source_mixture(spark, scratch).collect()
+    assert len(found) == len(rows)
+    assert all(row.taken == round(row.target) for row in found) and sum(row.taken for row in found) > 900
+
+
 def test_taken_words_are_counted_in_the_mixed_texts(spark, scratch, monkeypatch):
     table(spark, [prose(i, 20 + 37 * i % 900) for i in range(50)] + ODD).write.parquet(f"{scratch}/documents.parquet")
     rows = jobs.source_mixture(spark, scratch).collect()
@@ -106,6 +114,7 @@ def test_token_counts_of_odd_texts(spark):
     other = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     other.encode_special_tokens = True
     texts = [*ODD, " " * 100_000, prose(1, 2000), "<|endoftext|>"]
+    texts += [" " * 1_000_000 + "word", " " * 3_000_000, "a" + "\n " * 700 + "b" + "\u3000" * 1000 + "\tc", "\x1c" * 2000 + "d"]
     count = token_counts.token_count(os.path.join(folder, "byte_bpe_50k.tiktoken"))
     rows = table(spark, texts).select("doc_id", count("text").alias("n")).orderBy("doc_id").collect()
     assert [row.n for row in rows] == [len(other.encode(t or "", add_special_tokens=False).ids) for t in texts]
