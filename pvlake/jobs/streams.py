@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pvlake.session import scratch_path, use_utc
 from pvlake.sources.topic import replay_records
 from pvlake.streaming import reports as streams
+from pvlake.streaming.sessions import read_visitor_sessions
 
 TOPIC_TABLE = "topic_records.parquet"
 
@@ -53,4 +54,4 @@ def stream_top_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_visitor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every session of the replayed records, the ones still open at the end included."""
     return _replay(spark, tables_dir, "visitor-sessions", streams.start_visitor_sessions,
-                   streams.read_visitor_sessions)
+                   read_visitor_sessions)

@@ -15,9 +15,6 @@ buckets per visitor:
    carries its distinct values, so distinct counts need no second look at
    the views.
 
-Fragments may also come from separate batches and overlap in time, so a
-stream can store each batch's fragments and merge them on read.
-
 The result equals sessionizing each visitor's full, ordered timeline.
 """
 

@@ -7,13 +7,14 @@ neither loses nor double counts records.  Outputs:
 * Append-only results (alerts, deduplicated records) go to a Parquet file
   sink, whose commit log makes them exactly once.
 * Aggregates that change (views per minute, visitors per IP) are
-  written in update mode as a change log, one folder per micro-batch
-  (``batch_id=N``, overwritten if a batch is replayed).  Counts only grow,
-  so the current value of a key is its largest logged value; the ``read_*``
-  functions resolve the log into the current table.
+  written in update mode as a change log, whose old batches are folded
+  into a base table (see ``changelog``).  Counts only grow, so the current
+  value of a key is its largest logged value; the ``read_*`` functions
+  resolve the log into the current table.
 * The top-domains report, five rows, is written whole after each batch; the
   newest one is read.
-* Each batch appends its fragments of visitor sessions, merged on read.
+* Visitor sessions are emitted when they close and corrected later on; see
+  ``sessions``.
 
 No watermark is set by default: the results
 count every record, however late, at the price of state that grows with
@@ -24,6 +25,8 @@ later than that are then dropped.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,10 +35,10 @@ from pvlake.functions.time import cookie_age
 from pvlake.plans.ingest import parse_records
 from pvlake.plans.visitors import YOUNG_COOKIE_SECONDS
 from pvlake.operators.ranking import top_k
-from pvlake.operators.sessions import fragments, merge_fragments
+from pvlake.streaming import sessions
+from pvlake.streaming.changelog import FOLD_EVERY, ChangeLog
 
 RECORD_KEYS = ["partition", "offset", "timestamp"]
-SESSION_GAP_SECONDS = 1_800
 
 
 def parsed(records: DataFrame) -> DataFrame:
@@ -49,10 +52,9 @@ def _start(writer, checkpoint: str, trigger: str | None, available_now: bool) ->
     return writer.start()
 
 
-def _changelog_writer(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-    return write
+def _largest(*keys: str, value: str) -> Callable[[DataFrame], DataFrame]:
+    """Resolves logged counts that only grow."""
+    return lambda rows: rows.groupBy(*keys).agg(F.max(value).alias(value), F.max("batch_id").alias("batch_id"))
 
 
 def _late(rows: DataFrame, late_tolerance: str | None) -> DataFrame:
@@ -102,49 +104,50 @@ def read_dedupe_records(spark: SparkSession, output: str) -> DataFrame:
 
 # Views per minute: per (minute, domain, guid) counts, resolved on read.
 
+def _minute_log(output: str, fold_every: int = FOLD_EVERY) -> ChangeLog:
+    return ChangeLog(output, _largest("window_start", "domain", "guid", value="views"), fold_every)
+
+
 def start_views_per_minute(records: DataFrame, output: str, checkpoint: str, trigger: str | None = None,
-                           available_now: bool = False, late_tolerance: str | None = None) -> StreamingQuery:
+                           available_now: bool = False, late_tolerance: str | None = None,
+                           fold_every: int = FOLD_EVERY) -> StreamingQuery:
     rows = _late(parsed(records).where(F.col("timeCreate").isNotNull()), late_tolerance)
     counts = (
         rows.groupBy(F.window("timeCreate", "1 minute").alias("w"), "domain", "guid")
         .agg(F.count(F.lit(1)).alias("views"))
         .select(F.col("w.start").alias("window_start"), "domain", "guid", "views")
     )
-    return _start(counts.writeStream.outputMode("update").foreachBatch(_changelog_writer(output)),
+    return _start(counts.writeStream.outputMode("update").foreachBatch(_minute_log(output, fold_every).write),
                   checkpoint, trigger, available_now)
 
 
 def read_views_per_minute(spark: SparkSession, output: str) -> DataFrame:
     """Per (minute, domain): views and distinct non-NULL visitors so far."""
-    latest = (
-        spark.read.parquet(output)
-        .groupBy("window_start", "domain", "guid")
-        .agg(F.max("views").alias("views"))
-    )
-    return latest.groupBy("window_start", "domain").agg(
+    return _minute_log(output).read(spark).groupBy("window_start", "domain").agg(
         F.sum("views").cast("long").alias("views"), F.count("guid").alias("visitors")
     )
 
 
 # Distinct visitors per IP: deduplicated (ip, guid) pairs, counted per ip.
 
+def _ip_log(output: str, fold_every: int = FOLD_EVERY) -> ChangeLog:
+    return ChangeLog(output, _largest("ip", value="count"), fold_every)
+
+
 def start_shared_ips(records: DataFrame, output: str, checkpoint: str, trigger: str | None = None,
-                     available_now: bool = False) -> StreamingQuery:
+                     available_now: bool = False, fold_every: int = FOLD_EVERY) -> StreamingQuery:
     counts = (
         parsed(records).select("ip", "guid")
         .dropDuplicates(["ip", "guid"])
         .groupBy("ip").agg(F.count("guid").alias("count"))
     )
-    return _start(counts.writeStream.outputMode("update").foreachBatch(_changelog_writer(output)),
+    return _start(counts.writeStream.outputMode("update").foreachBatch(_ip_log(output, fold_every).write),
                   checkpoint, trigger, available_now)
 
 
 def read_shared_ips(spark: SparkSession, output: str) -> DataFrame:
     """Current distinct visitors per ip, largest first."""
-    return (
-        spark.read.parquet(output).groupBy("ip").agg(F.max("count").alias("count"))
-        .orderBy(F.desc("count"), F.asc_nulls_last("ip"))
-    )
+    return _ip_log(output).read(spark).select("ip", "count").orderBy(F.desc("count"), F.asc_nulls_last("ip"))
 
 
 # Top domains: a complete per-domain count, of which each batch writes the top five.
@@ -152,11 +155,10 @@ def read_shared_ips(spark: SparkSession, output: str) -> DataFrame:
 def start_top_domains(records: DataFrame, output: str, checkpoint: str, trigger: str | None = None,
                       available_now: bool = False, k: int = 5) -> StreamingQuery:
     counts = parsed(records).groupBy("domain").agg(F.count("guid").alias("NumberOfGuids"))
-    write_batch = _changelog_writer(output)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         top = top_k(batch, [F.desc("NumberOfGuids"), F.asc_nulls_last("domain")], k)
-        write_batch(top.coalesce(1), batch_id)
+        top.coalesce(1).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 
     return _start(counts.writeStream.outputMode("complete").foreachBatch(write),
                   checkpoint, trigger, available_now)
@@ -172,34 +174,8 @@ def read_top_domains(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-# Visitor sessions: each batch's fragments, merged on read.
+# Visitor sessions: state per visitor, changes logged.
 
-def start_visitor_sessions(records: DataFrame, output: str, checkpoint: str, trigger: str | None = None,
-                           available_now: bool = False, gap_seconds: int = SESSION_GAP_SECONDS) -> StreamingQuery:
-    """Store the session fragments of each batch: one row per run of a visitor's views.
-
-    The query keeps no state, so views count however late they arrive.
-    """
-    rows = parsed(records).where(F.col("guid").isNotNull() & F.col("timeCreate").isNotNull())
-    write = _changelog_writer(output)
-
-    def write_fragments(batch: DataFrame, batch_id: int) -> None:
-        write(fragments(batch, "guid", "timeCreate", gap_seconds, distinct_columns=["domain"]), batch_id)
-
-    return _start(rows.writeStream.foreachBatch(write_fragments), checkpoint, trigger, available_now)
-
-
-def read_visitor_sessions(spark: SparkSession, output: str, gap_seconds: int = SESSION_GAP_SECONDS,
-                          closed_only: bool = False) -> DataFrame:
-    """One row per session so far: first and last view, views and distinct domains.
-
-    With ``closed_only``, sessions that a view at the latest time seen could
-    still extend are left out. A late view may extend or join sessions read
-    before; the next read holds the corrected ones.
-    """
-    stored = spark.read.parquet(output)
-    sessions = merge_fragments(stored, "guid", gap_seconds, ["domain"])
-    if closed_only:
-        latest = stored.agg(F.max("_end")).first()[0]
-        sessions = sessions.where(F.unix_micros(F.lit(latest)) - F.unix_micros("session_end") > gap_seconds * 1_000_000)
-    return sessions.select("guid", "session_start", "session_end", "views", "domains")
+def start_visitor_sessions(records: DataFrame, output: str, checkpoint: str, **options) -> StreamingQuery:
+    """Sessions of the parsed records; ``options`` as for ``sessions.start_visitor_sessions``."""
+    return sessions.start_visitor_sessions(parsed(records), output, checkpoint, **options)

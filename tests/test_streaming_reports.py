@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from pvlake.jobs import streams as jobs
@@ -15,6 +16,8 @@ from pvlake.operators.sessions import sessionize
 from pvlake.plans.ingest import parse_records
 from pvlake.sources.topic import replay_records
 from pvlake.streaming import reports as streams
+from pvlake.streaming.changelog import ChangeLog
+from pvlake.streaming.sessions import read_visitor_sessions
 from tests import line_rules
 from tests.oracle import assert_rows_match, duck
 
@@ -116,7 +119,7 @@ def test_session_gap_boundary_and_closed_sessions(spark, scratch):
     streams.start_visitor_sessions(replay_records(spark, source), out, ckpt, available_now=True).awaitTermination()
 
     def read(**options):
-        rows = streams.read_visitor_sessions(spark, out, **options).collect()
+        rows = read_visitor_sessions(spark, out, **options).collect()
         return sorted((r["session_start"], r["views"]) for r in rows)
 
     assert read(closed_only=True) == [(times[0], 2), (times[2], 1)]
@@ -142,7 +145,7 @@ def test_late_views_and_restarts_correct_sessions(spark, data_dir, scratch):
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
 
     def run():
-        streams.start_visitor_sessions(replay_records(spark, source), out, ckpt, available_now=True).awaitTermination()
+        streams.start_visitor_sessions(replay_records(spark, source), out, ckpt, available_now=True, fold_every=2).awaitTermination()
 
     run()
     # Made-up payloads: a visitor's views an hour apart, then a late one that joins them.
@@ -159,11 +162,64 @@ def test_late_views_and_restarts_correct_sessions(spark, data_dir, scratch):
     views = [(p["guid"], p["timeCreate"], p["domain"]) for *_, p in _records(f"{data_dir}/odd")
              if p["guid"] is not None and p["timeCreate"] is not None]
     views += [(42, t0 + dt.timedelta(minutes=m), "") for m in (0, 30, 60)]
-    got = [tuple(r) for r in streams.read_visitor_sessions(spark, out).collect()]
+    got = [tuple(r) for r in read_visitor_sessions(spark, out).collect()]
     assert (42, t0, t0 + dt.timedelta(hours=1), 3, 1) in got
     assert_rows_match(got, _plain_sessions(views))
 
 
+def test_only_time_on_the_topic_closes_sessions(spark, scratch):
+    """A view dated years ahead closes no session; records that arrive later do. Payloads are made up."""
+    source, out, ckpt = (os.path.join(scratch, name) for name in ("records", "out", "ckpt"))
+    t0 = dt.datetime(2024, 3, 1)
+
+    def arrive(number, rows):
+        values = [(f"{at}" + "\t" * 13 + str(guid) + "\t" * 10).encode() for guid, at, _ in rows]
+        table = [("pageview-raw", 0, number, t0 + dt.timedelta(minutes=m), 0, None, v) for v, (_, _, m) in zip(values, rows)]
+        spark.createDataFrame(
+            table, "topic string, partition int, offset long, timestamp timestamp, timestampType int, key binary, value binary"
+        ).coalesce(1).write.mode("append").parquet(source)
+        streams.start_visitor_sessions(replay_records(spark, source), out, ckpt, available_now=True).awaitTermination()
+        return sorted(r.guid for r in read_visitor_sessions(spark, out, closed_only=True).collect())
+
+    assert arrive(0, [(1, t0, 0), (2, t0, 0), (3, dt.datetime(2044, 1, 1), 1)]) == []
+    assert arrive(1, [(2, t0 + dt.timedelta(minutes=25), 25), (4, t0, 31)]) == [1]
+    assert arrive(2, [(1, t0 + dt.timedelta(minutes=20), 32)]) == [3]
+    found = {r.guid: r.views for r in read_visitor_sessions(spark, out).collect()}
+    assert found == {1: 2, 2: 2, 3: 1, 4: 1}
+
+
+def test_old_changes_are_folded_and_a_failed_fold_loses_nothing(spark, scratch):
+    largest = streams._largest("k", value="n")
+    fail = [False]
+
+    def resolve(rows):
+        if fail[0]:
+            raise OSError("made-up failure while folding")
+        return largest(rows)
+
+    log, expected = ChangeLog(scratch, resolve, fold_every=3), {}
+
+    def write(batch_id):
+        rows = [(k, batch_id * 10 + k) for k in range(batch_id, batch_id + 3)]
+        log.write(spark.createDataFrame(rows, "k long, n long"), batch_id)
+        expected.update(rows)
+
+    current = lambda: {r.k: r.n for r in ChangeLog(scratch, largest).read(spark).collect()}
+    for batch_id in range(8):
+        if batch_id == 3:
+            fail[0] = True
+            with pytest.raises(OSError):
+                write(batch_id)
+            assert current() == expected
+            fail[0] = False
+        write(batch_id)
+        write(batch_id)
+        assert current() == expected
+    assert log.epoch(spark) == 2
+    os.rename(f"{scratch}/changes/epoch=1", f"{scratch}/unread")  # a read does not need what is folded
+    assert current() == expected
+
+
 def test_top_domains_and_alerts_go_on_after_a_restart(spark, data_dir, scratch):
     source, table = _two_file_source(data_dir, scratch)
     jobs_ = [(streams.start_top_domains, streams.read_top_domains, jobs.stream_top_domains),
