@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pvlake.plans import ads, anomalies, approx, audience, breakdowns, graphs, interests, sessions, traffic, visitors
+from pvlake.plans import ads, anomalies, approx, audience, breakdowns, graphs, interests, models, sessions, traffic, visitors
 from pvlake.session import use_utc
 from pvlake.sources import tables
 
@@ -209,6 +209,16 @@ def visitor_interests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return interests.visitor_interests(_pageviews(spark, tables_dir))
 
 
+# Models.
+
+def visitor_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.visitor_segments(_pageviews(spark, tables_dir))
+
+
+def return_visit_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.return_visit_model(_pageviews(spark, tables_dir))
+
+
 # Approximate reports.
 
 def approx_shared_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
