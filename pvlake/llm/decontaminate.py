@@ -20,6 +20,7 @@ are bounded by the block, not by the documents.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -128,14 +129,25 @@ class Seeds:
     def __post_init__(self) -> None:
         order = np.argsort(self.grams, kind="stable")
         self.item, self.offset = self.item[order], self.offset[order]
-        hashes, self.first, self.places = np.unique(self.grams[order], return_index=True, return_counts=True)
+        hashes, self.places = np.unique(self.grams[order], return_counts=True)
         self.grams = Grams(hashes)
-
-    def starts(self, at: np.ndarray, doc: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Document, item and where it would start, for seeds found at ``at``, if SHARED of them nearly agree."""
-        places = self.places[seed]
+        # Places of a seed follow by item, so those in a range of items are found by this key.
+        self.by_item = np.repeat(np.arange(len(hashes)), self.places) * (len(self.shift) + 1) + self.item
+
+    def starts(self, at: np.ndarray, doc: np.ndarray, seed: np.ndarray, items: range) -> Iterator[tuple[np.ndarray, ...]]:
+        """Document, item and where it would start, for seeds found at ``at``, if SHARED of them nearly agree.
+
+        Given in slices of ``items`` that bound the places looked at together.
+        """
+        first, last = (np.searchsorted(self.by_item, seed * (len(self.shift) + 1) + i) for i in (items.start, items.stop))
+        places = last - first
+        if len(items) > 1 and places.sum() > MOST_PLACES:
+            half = len(items) // 2
+            yield from self.starts(at, doc, seed, items[:half])
+            yield from self.starts(at, doc, seed, items[half:])
+            return
         row = np.repeat(np.arange(len(at)), places)
-        place = np.arange(len(row)) + np.repeat(self.first[seed] - np.cumsum(places) + places, places)
+        place = np.arange(len(row)) + np.repeat(first - np.cumsum(places) + places, places)
         doc, item, start = doc[row], self.item[place], at[row] - self.offset[place]
         order = np.lexsort((start, item, doc))
         doc, item, start = doc[order], item[order], start[order]
@@ -144,7 +156,7 @@ class Seeds:
         keep = np.zeros(len(start), bool)
         for i in range(SHARED):
             keep[np.flatnonzero(near) + i] = True
-        return doc[keep], item[keep], start[keep]
+        yield doc[keep], item[keep], start[keep]
 
 
 def _leaks_of(text: np.ndarray, near: dict[int, list[int]], items: list) -> list[dict]:
@@ -197,8 +209,9 @@ def _finder(docs: DataFrame, ids: list, texts: pa.Array) -> callable:
             return leaks_in(texts[:half]) + leaks_in(texts[half:])
         doc = np.searchsorted(firsts, at, "right") - 1
         near = defaultdict(lambda: defaultdict(list))
-        for i, number, start in zip(*(part.tolist() for part in seeds.starts(at - firsts[doc], doc, seed))):
-            near[i][number].append(start)
+        for found in seeds.starts(at - firsts[doc], doc, seed, range(len(items))):
+            for i, number, start in zip(*(part.tolist() for part in found)):
+                near[i][number].append(start)
         return [
             _leaks_of(hashes[firsts[i] : firsts[i + 1]], near[i], items) if i in near else []
             for i in range(len(texts))

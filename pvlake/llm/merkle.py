@@ -121,7 +121,7 @@ def _root() -> Column:
     return F.lower(F.hex(F.substr("log", F.length("log") - 31, F.lit(32))))
 
 
-def _numbered(nodes: DataFrame, order: list[str], path: str) -> DataFrame:
+def numbered(nodes: DataFrame, order: list[str], path: str) -> DataFrame:
     """Add each node's index in its tree, by ``order``, and the tree's size.
 
     The nodes are sorted in ranges; a node's index is its place in its range
@@ -214,11 +214,11 @@ def audit(rows: DataFrame) -> DataFrame:
     tree = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
     rows.select(tree.alias("tree"), "doc_id", F.col("leaf").alias("node"), "claimed").write.parquet(f"{path}/leaves")
     leaves = rows.sparkSession.read.parquet(f"{path}/leaves")
-    tiers = _tiers(_numbered(leaves, ["doc_id", "node"], f"{path}/ordered"), f"{path}/sources")
+    tiers = _tiers(numbered(leaves, ["doc_id", "node"], f"{path}/ordered"), f"{path}/sources")
 
     subroots = tiers[-1].select(F.lit("").alias("tree"), F.col("tree").alias("source"), _root().alias("node"))
     nothing = {"doc_id": F.lit(None).cast("long"), "claimed": F.lit(None).cast("string")}
-    subroots = _numbered(subroots, ["source"], f"{path}/subroots").withColumns(nothing)
+    subroots = numbered(subroots, ["source"], f"{path}/subroots").withColumns(nothing)
     top = _tiers(subroots, f"{path}/top")
 
     # Paths are found from the top down; a tier's nodes are the blocks of the tier below.

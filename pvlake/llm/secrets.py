@@ -52,7 +52,7 @@ FORMAT_RULES = (
     Rule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat", r"xox[abeprs]-[A-Za-z0-9-]{10,}"),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
+    Rule("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
 )
 RULES = BASE_RULES + FORMAT_RULES
 
@@ -157,20 +157,27 @@ def secret_spans(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
     return scan(text)
 
 
+def without(text: str, spans: list[tuple[int, int]], mark: str) -> str:
+    """The text with every span (start, end), sorted by start, replaced by ``mark``."""
+    parts, at = [], 0
+    for start, end in spans:
+        if start >= at:
+            parts += [text[at:start], mark]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     """The text with every span replaced by ``mark``; overlapping spans become one mark."""
-    first = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
-
-    def step(done: Column, span: Column) -> Column:
-        fresh = span["start"] >= done["at"]
-        kept = F.when(fresh, F.concat(text.substr(done["at"] + 1, span["start"] - done["at"]), F.lit(mark)))
-        return F.struct(
-            F.concat(done["text"], F.coalesce(kept, F.lit(""))).alias("text"),
-            F.greatest(done["at"], span["end"]).alias("at"),
-        )
-
-    rest = lambda done: F.concat(done["text"], text.substr(done["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, first, step, rest))
+
+    @F.arrow_udf("string")
+    def clean(texts: pa.Array, found: pa.Array) -> pa.Array:
+        rows = zip(texts, found.to_pylist())
+        return pa.array([
+            without(text.as_py(), [(s["start"], s["end"]) for s in own], mark) if own else text.as_py() for text, own in rows
+        ], pa.string())
+
+    return clean(text, spans)
 
 
 def listed(spans: Column) -> Column:

@@ -22,11 +22,18 @@ from pyspark.sql import functions as F
 
 RECORD = "struct<type:string,headers:map<string,string>,block:binary>"
 
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template)\b.*?</\1\s*>|<!doctype[^>]*>", re.I | re.S)
+# Parts of a page that are not shown: how they start, and by that how they end.
+_HIDDEN = re.compile(r"<!--|<!doctype|<(?:script|style|noscript|template)\b", re.I)
+_ENDS = {
+    "<!--": re.compile("-->"), "<!doctype": re.compile(">"),
+    **{f"<{name}": re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "noscript", "template")},
+}
 _BREAKS = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|section|article|header|footer|nav|title|pre)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[a-z/!?][^>]*>", re.I)
-_TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.I | re.S)
-_LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_TITLE, _TITLE_END = re.compile("<title", re.I), re.compile("</title", re.I)
+# What matters for links: where an anchor starts, where a tag ends, and an address.
+_LINK = re.compile(r"<a\b|>|\bhref\s*=\s*", re.I)
+_BARE = re.compile(r"[^\s>]+")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]+)""", re.I)
 _CHUNK = re.compile(rb"([0-9a-f]+)[ \t]*(?:;[^\r\n]*)?\r\n", re.I)
 
@@ -39,9 +46,66 @@ def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+class Finder:
+    """Searches a page forward, and remembers what does not come any more, so that broken pages take linear time."""
+
+    def __init__(self, page: str) -> None:
+        self.page, self.gone = page, set()
+
+    def after(self, at: int, wanted: re.Pattern) -> re.Match | None:
+        found = None if wanted in self.gone else wanted.search(self.page, at)
+        if found is None:
+            self.gone.add(wanted)
+        return found
+
+
+def shown_part(page: str) -> str:
+    """A page with a space for each comment, script and the like; ones that never end stay."""
+    finder, parts, at, start = Finder(page), [], 0, 0
+    while opening := _HIDDEN.search(page, start):
+        end = finder.after(opening.end(), _ENDS[opening[0].lower()])
+        start = opening.end()
+        if end:
+            parts += [page[at : opening.start()], " "]
+            at = start = end.end()
+    return "".join([*parts, page[at:]])
+
+
+def page_title(page: str) -> str | None:
+    """What stands in the first title element."""
+    start = _TITLE.search(page)
+    inside = page.find(">", start.end()) + 1 if start else 0
+    end = _TITLE_END.search(page, inside) if inside else None
+    return " ".join(html.unescape(page[inside : end.start()]).split()) if end else None
+
+
+def page_links(shown: str) -> list[str]:
+    """The address of each anchor that has one."""
+    quotes = {quote: re.compile(quote) for quote in "\"'"}
+    finder, links, at, inside = Finder(shown), [], 0, False
+    while mark := _LINK.search(shown, at):
+        at = mark.end()
+        if mark[0][0] in "<>":
+            inside = mark[0] != ">"
+        elif inside:
+            quote = quotes.get(shown[at : at + 1])
+            end = finder.after(at + 1, quote) if quote else None
+            value = _BARE.match(shown, at)
+            if end or value:
+                links.append(html.unescape((shown[at + 1 : end.start()] if end else value[0]).strip("\"'")))
+                at, inside = end.end() if end else value.end(), False
+    return links
+
+
+def _replaced(tag: re.Pattern, by: str, text: str) -> str:
+    """Replace tags. After the last '>' there are none, only starts to look in vain for their end."""
+    last = text.rfind(">") + 1
+    return tag.sub(by, text[:last]) + text[last:]
+
+
 def plain_text(shown: str) -> str:
     """The text of a page without its hidden parts, one line for each block of it."""
-    text = html.unescape(_TAG.sub("", _BREAKS.sub("\n", shown)))
+    text = html.unescape(_replaced(_TAG, "", _replaced(_BREAKS, "\n", shown)))
     return "\n".join(line for line in (" ".join(part.split()) for part in text.split("\n")) if line)
 
 
@@ -98,15 +162,13 @@ def derive(headers: dict[str, str], block: bytes) -> list[dict]:
     for coding in reversed(_values(http, "content-encoding")):
         content = _unpacked(content, CODECS[coding]) if coding in CODECS else content
     page = _decoded(content, next((v for k, v in http if k.lower() == "content-type"), ""))
-    shown = _HIDDEN.sub(" ", page)
+    shown = shown_part(page)
     source, address = headers.get("WARC-Record-ID", ""), headers.get("WARC-Target-URI", "")
     payload = headers.get("WARC-Payload-Digest") or digest(body)
-    title = _TITLE.search(page)
-    links = [html.unescape(link.strip("\"'")) for link in _LINK.findall(shown)]
     about = {
         "source": headers, "status": status, "http_headers": http, "payload_digest": payload,
-        "payload_length": len(body), "title": " ".join(html.unescape(title[1]).split()) if title else None,
-        "links": [_absolute(address, link) for link in links],
+        "payload_length": len(body), "title": page_title(page),
+        "links": [_absolute(address, link) for link in page_links(shown)],
     }
     kept = {k: headers[k] for k in ("WARC-Target-URI", "WARC-Date", "WARC-IP-Address") if k in headers}
     out = []

@@ -5,6 +5,9 @@ from __future__ import annotations
 import gzip
 import json
 import os
+import random
+import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -171,6 +174,31 @@ def _derived(head: str, body: bytes) -> tuple[dict, str]:
     return json.loads(about["block"]), text["block"].decode()
 
 
+# The same rules as plain expressions, which take quadratic time on broken pages.
+HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template)\b.*?</\1\s*>|<!doctype[^>]*>", re.I | re.S)
+TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.I | re.S)
+LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+PIECES = ["<!--", "-->", "<script", "</script >", "<style>", "</STYLE>", "<!doctype html", ">", "<title", "</title>", "<a ", "<A", "href=",
+          'href = "', "href='", '"', "'", "x", " ", "b=1", "<p>", "<", "é\n"]
+
+
+def test_pages_are_read_as_the_expressions_say():
+    rng = random.Random(4)
+    for _ in range(3000):
+        page = "".join(rng.choice(PIECES) for _ in range(rng.randint(1, 25)))
+        title = TITLE.search(page)
+        assert web_archive.shown_part(page) == HIDDEN.sub(" ", page)
+        assert web_archive.page_title(page) == (" ".join(title[1].split()) if title else None)
+        assert web_archive.page_links(page) == [link.strip("\"'") for link in LINK.findall(page)], page
+
+
+@pytest.mark.parametrize("piece", ["<!--", "<script>", "<title>", "<title ", "<a ", "<a href=\"", "<!doctype ", "<p "])
+def test_pages_that_never_close_take_linear_time(piece):
+    began = time.process_time()
+    web_archive.derive({}, b"HTTP/1.1 200 OK\r\n\r\n" + piece.encode() * (2_000_000 // len(piece)))
+    assert time.process_time() - began < 20
+
+
 def test_repeated_headers_are_kept():
     about, _ = _derived("Set-Cookie: a=1\r\nLink: </x>\r\nSet-Cookie: b=2", b"")
     assert about["http_headers"] == [["Set-Cookie", "a=1"], ["Link", "</x>"], ["Set-Cookie", "b=2"]]
