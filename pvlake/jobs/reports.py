@@ -255,3 +255,16 @@ def domain_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ad_view_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ads.ad_view_counts(tables.read_table(spark, tables_dir, "ad_events"))
+
+
+def ad_repeat_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ads.ad_repeat_exposure(tables.read_table(spark, tables_dir, "ad_events"))
+
+
+def ad_views_by_referrer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ads.ad_views_by_referrer(tables.read_table(spark, tables_dir, "ad_events"), _pageviews(spark, tables_dir),
+                                    tables.referrer_sources(spark, tables_dir))
+
+
+def ad_view_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.ad_view_model(tables.read_table(spark, tables_dir, "ad_events"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pvlake.operators.sessions import sessionize
-from pvlake.plans.traffic import matching_addresses
+from pvlake.plans.traffic import credited, matching_addresses
 
 SESSION_GAP_SECONDS = 1_800
 
@@ -61,22 +61,13 @@ def session_sources(pageviews: DataFrame, sources: DataFrame, gap_seconds: int =
                    start_column="referer")
     hits = matching_addresses(pageviews, sources).select("referer", "pattern")
     opened = s.select("guid", "session_start", "views", F.explode_outer("at_start").alias("referer"))
-    credited = (
-        opened.join(hits, "referer", "left").groupBy("guid", "session_start")
-        .agg(F.max("views").alias("views"), F.collect_set("pattern").alias("patterns"))
-        .select("guid", "views", F.explode_outer("patterns").alias("pattern"))
+    from_sources = opened.join(hits, "referer", "left").groupBy("guid", "session_start").agg(
+        F.max("views").alias("views"), F.collect_set("pattern").alias("patterns")
     )
-    totals = credited.groupBy(F.col("pattern").alias("credited")).agg(
-        F.count(F.lit(1)).alias("sessions"), F.count_if(F.col("views") == 1).alias("bounces"),
+    return credited(
+        from_sources, sources, F.count(F.lit(1)).alias("sessions"), F.count_if(F.col("views") == 1).alias("bounces"),
         F.sum("views").alias("views"), F.count_distinct("guid").alias("visitors"),
     )
-    # A NULL pattern matches nothing, which is not the same as the row for sessions without a source.
-    named = sources.select("source", "pattern", F.lit(False).alias("none"))
-    none = sources.sparkSession.createDataFrame([(None, None, True)], named.schema)
-    same = (F.col("pattern") == F.col("credited")) | (F.col("none") & F.col("credited").isNull())
-    return named.unionByName(none).join(totals, same, "left").select(
-        "source", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("sessions", "bounces", "views", "visitors")]
-    )
 
 
 _SESSIONS_CTE = """

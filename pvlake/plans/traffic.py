@@ -80,6 +80,20 @@ def matching_addresses(pageviews: DataFrame, sources: DataFrame) -> DataFrame:
     return addresses.join(sources.select("pattern").distinct(), F.expr("referer rlike pattern"))
 
 
+def credited(rows: DataFrame, sources: DataFrame, *totals: Column) -> DataFrame:
+    """``totals`` over the rows that each row of a label/pattern table brings in.
+
+    ``rows`` have ``patterns``, the patterns they are credited to. Rows without
+    any are summed under a NULL label. Sources that bring nothing have 0.
+    """
+    each = rows.withColumn("_pattern", F.explode_outer("patterns")).groupBy("_pattern").agg(*totals)
+    # A NULL pattern matches nothing, which is not the same as the line for rows without a source.
+    named = sources.select("source", "pattern", F.lit(False).alias("_none"))
+    none = sources.sparkSession.createDataFrame([(None, None, True)], named.schema)
+    same = (F.col("pattern") == F.col("_pattern")) | (F.col("_none") & F.col("_pattern").isNull())
+    return named.unionByName(none).join(each, same, "left").select("source", *each.columns[1:]).fillna(0)
+
+
 def referrer_share_by_source(pageviews: DataFrame, sources: DataFrame) -> DataFrame:
     """Matching views and their percentage for every row of a label/pattern table.
 

@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
 from pvlake.jobs import reports as jobs
-from pvlake.plans import ads
+from pvlake.operators.timelines import as_of, number_in_time
+from pvlake.plans import ads, models
 from tests.oracle import assert_matches_sql
 
 
+CASES = [
+    (jobs.ad_view_counts, ads.AD_VIEW_COUNTS_SQL), (jobs.ad_repeat_exposure, ads.AD_REPEAT_EXPOSURE_SQL),
+    (jobs.ad_views_by_referrer, ads.AD_VIEWS_BY_REFERRER_SQL),
+]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_ad_view_counts_match_sql(spark, data_dir, folder):
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_sql(spark, data_dir, folder, job, sql):
     tables_dir = f"{data_dir}/{folder}"
-    assert_matches_sql(jobs.ad_view_counts(spark, tables_dir), tables_dir, ads.AD_VIEW_COUNTS_SQL)
+    assert_matches_sql(job(spark, tables_dir), tables_dir, sql)
 
 
 def test_an_ad_counts_once_by_the_furthest_it_got(spark):
@@ -21,3 +33,45 @@ def test_an_ad_counts_once_by_the_furthest_it_got(spark):
     events = spark.createDataFrame(rows, "adId long, siteId int, cId int, action string")
     got = {tuple(r) for r in ads.ad_view_counts(events).collect()}
     assert got == {(5, 9, 3, 1, 1, 0, 0.5), (5, None, 1, 0, 0, 1, None)}
+
+
+def test_timelines_are_carried_across_buckets(spark):
+    """A busy key and a sparse one, in buckets of seconds, against a walk over all rows."""
+    rng, t0 = random.Random(3), dt.datetime(2024, 3, 1)
+    at = lambda seconds: t0 + dt.timedelta(seconds=seconds)
+    events = [(rng.choice("aab"), at(rng.randrange(300)), i) for i in range(200)] + [("c", at(5), 900)]
+    moments = sorted({(rng.choice("aab"), at(rng.randrange(20, 300, 7))) for _ in range(40)} | {("d", at(1))})
+    moments = [(key, when, None if i % 5 == 0 else f"v{i}") for i, (key, when) in enumerate(moments)]
+    left = spark.createDataFrame(events, "k string, at timestamp, i long")
+    right = spark.createDataFrame(moments, "k string, at timestamp, v string")
+    found = {r.i: r.v for r in as_of(left, right, ["k"], "at", "v", bucket_seconds=10).collect()}
+    latest = lambda k, t: max(((when, v) for key, when, v in moments if key == k and when <= t), key=lambda m: m[0], default=(None, None))[1]
+    assert found == {i: latest(k, t) for k, t, i in events}
+    placed = {r.i: r.n for r in number_in_time(left, ["k"], "at", ["i"], "n", bucket_seconds=10).collect()}
+    assert placed == {i: sum((t2, i2) <= (t, i) for k2, t2, i2 in events if k2 == k) for k, t, i in events}
+
+
+def test_view_scores_beat_the_base_rate_and_ignore_the_outcome(spark, data_dir):
+    events = spark.read.parquet(f"{data_dir}/sf0.1/ad_events.parquet")
+    rows = models.ad_view_model(events).collect()
+    latest = events.agg(F.max("timeEvent")).first()[0]
+    when = events.groupBy("adId").agg(F.min("timeEvent").alias("t"), F.max(F.col("action") == "view").alias("viewed"))
+    known = [r for r in when.collect() if r.t is not None and r.viewed is not None]
+    recent = {r.adId: r.viewed for r in known if latest - r.t < dt.timedelta(days=7)}
+    assert {r.adId: r.viewed for r in rows} == recent and len(rows) == len(recent) > 1000
+    learned = [r.viewed for r in known if r.adId not in recent]
+    base = sum(learned) / len(learned)
+    error = lambda score: sum((score(r) - r.viewed) ** 2 for r in rows) / len(rows)
+    assert all(0 <= r.score <= 1 for r in rows) and error(lambda r: r.score) < error(lambda r: base)
+    late = F.col("timeEvent") > F.lit(latest - dt.timedelta(days=7))
+    swapped = F.when(late & (F.col("action") == "view"), "scroll").when(late & (F.col("action") == "scroll"), "view").otherwise(F.col("action"))
+    again = models.ad_view_model(events.withColumn("action", swapped)).collect()
+    scores = {r.adId: r.score for r in rows}
+    assert all(r.score == pytest.approx(scores[r.adId], abs=1e-9) for r in again)
+
+
+def test_view_scores_without_ads_to_learn_from(spark):
+    rows = [(1, dt.datetime(2024, 3, 1), 1, 1, 1, "top", "view"), (2, None, 1, 1, 1, "top", "view"), (3, dt.datetime(2024, 3, 1), 1, 1, 1, None, None)]
+    events = spark.createDataFrame(rows, "adId long, timeEvent timestamp, guid long, siteId int, cId int, slot string, action string")
+    assert [tuple(r) for r in models.ad_view_model(events).collect()] == [(1, True, 0.5)]
+    assert models.ad_view_model(events.limit(0)).count() == 0
