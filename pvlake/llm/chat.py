@@ -71,7 +71,9 @@ def format_conversations(events: DataFrame) -> DataFrame:
     columns are not read. Returns conv_id, formatted, and loss: the spans of
     ``formatted`` (code points, end exclusive) that hold the assistant's
     texts. Null texts and roles are empty; events without a conv_id form one
-    conversation; repeated events apply as often as they occur.
+    conversation; repeated events apply as often as they occur. Events with
+    equal ``seq`` apply by message, the one that starts it first, and then by
+    event, role and text.
     """
 
     def conversations(batches):
@@ -85,7 +87,9 @@ def format_conversations(events: DataFrame) -> DataFrame:
             )
 
     log = events.select(F.col("conv_id").cast("long"), "seq", "event", "message", "role", "text")
-    ordered = log.repartition("conv_id").sortWithinPartitions("conv_id", "seq")
+    ordered = log.repartition("conv_id").sortWithinPartitions(
+        "conv_id", "seq", "message", F.col("event") != "message", "event", "role", "text"
+    )
     return ordered.mapInArrow(conversations, f"conv_id long, {RENDERED}")
 
 

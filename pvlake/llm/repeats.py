@@ -14,8 +14,6 @@ Texts are handled as UTF-8 bytes. Equal texts are compared once.
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
