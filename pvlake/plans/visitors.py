@@ -42,9 +42,12 @@ def favourite_domain_sql(pageviews: DataFrame) -> DataFrame:
     name = f"pageview_domain_counts_{id(pageviews)}"
     pageviews.where(F.col("guid").isNotNull()).groupBy("guid", "domain").count().createOrReplaceTempView(name)
     spark.sql(f"SELECT guid, max(count) AS count FROM {name} GROUP BY guid").createOrReplaceTempView(f"{name}_max")
-    return spark.sql(
+    favourites = spark.sql(
         f"SELECT c.guid, c.domain FROM {name} c JOIN {name}_max m ON c.guid = m.guid AND c.count = m.count"
     )
+    for view in (name, f"{name}_max"):  # the result holds their plans and needs the names no more
+        spark.catalog.dropTempView(view)
+    return favourites
 
 
 def favourite_domain_daily(pageviews: DataFrame) -> DataFrame:
