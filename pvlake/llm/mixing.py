@@ -25,8 +25,9 @@ from pvlake.llm import words
 # Words per block, and blocks per output shard.
 BLOCK_WORDS = 128
 SHARD_BLOCKS = 4096
-# Parts into which each source is split to place its documents one after another.
-PARTS = 4096
+# Parts into which each source is split to place its documents one after another: so many that a
+# source of 100 TB leaves a part about 100 MB.
+PARTS = 1 << 20
 # Rounds of the permutation; each swaps about half of all pairs.
 ROUNDS = 40
 # Weights of the sources in order, repeating; share of all words to take; most passes over a source.
