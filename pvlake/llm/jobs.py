@@ -115,7 +115,9 @@ def common_lines(spark: SparkSession, tables_dir: str, batches: int = 4) -> Data
     arrival = F.pmod(F.xxhash64("_metadata.file_path"), F.lit(batches))
     for batch in range(batches):
         runs.add(docs.where(arrival == batch), batch)
-    return runs.drop_common(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+    kept = runs.drop_common(docs)
+    runs.discard()
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -82,10 +82,18 @@ class LineRuns:
         )
         both = (first[0], second[1])
         self._write(merged, both)
-        for table in {self._table(first), self._table(second)} & self.made:
-            self.spark.sql(f"DROP TABLE {table}")
+        self._drop({self._table(first), self._table(second)} & self.made)
         return both
 
+    def _drop(self, tables: set[str]) -> None:
+        for table in tables:
+            self.spark.sql(f"DROP TABLE {table}")
+        self.made -= tables
+
+    def discard(self) -> None:
+        """Remove the runs that this object wrote, for a corpus that gets no more batches."""
+        self._drop(set(self.made))
+
     def add(self, docs: DataFrame, batch: int) -> None:
         """Add the lines of a batch (doc_id, text); batches count up from 0, one added before is skipped.
 

@@ -52,7 +52,9 @@ def test_drops_what_a_plain_count_finds_in_batches(spark):
         runs.add(docs.where(docs.doc_id % 5 == batch), batch)
     assert runs.runs() == [(0, 3), (4, 4)]
     expected = plain_drop(list(enumerate(texts)), 3, 20)
-    assert found(runs.drop_common(docs)) == expected
+    kept = runs.drop_common(docs)
+    runs.discard()
+    assert runs.runs() == [] and found(kept) == expected
     assert sum(dropped for *_, dropped in expected) > 50
 
 
