@@ -79,7 +79,8 @@ def _track(gap: int):
         rows += [(first, first, 0, 0, 0, True) for first in before if first not in after]
         *numbers, domains = zip(*sessions)
         state.update((*map(list, numbers), [list(own) for own in domains]))
-        yield pd.DataFrame([(key[0], *row) for row in rows], columns=["guid", "first", "last", "views", "seen", "domains", "followed"])
+        columns = ["guid", "first", "last", "views", "seen", "domains", "followed"]
+        yield pd.DataFrame([(key[0], *row) for row in rows], columns=columns)
 
     return changes
 
