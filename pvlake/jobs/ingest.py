@@ -125,8 +125,8 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _ingest_topic_table(spark: SparkSession, tables_dir: str) -> str:
     root = scratch_path(spark, "stream-lake")
-    ingest_topic_replay(spark, tables_dir, root, scratch_path(spark, "stream-checkpoint"),
-                        file_glob="topic_records.parquet")
+    ingest_topic_replay(spark, tables.stream_pattern(tables_dir, "topic_records"), root,
+                        scratch_path(spark, "stream-checkpoint"), file_glob="*")
     return root
 
 

@@ -35,7 +35,7 @@ def kafka_records(spark: SparkSession, brokers: str, topic: str = DEFAULT_TOPIC,
 
 def replay_records(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream saved topic records from Parquet files in ``folder``.
+    """Stream saved topic records from Parquet files in ``folder``, a path or a pattern.
 
     Files whose names match ``file_glob`` are picked up as they appear, each
     file once, so a replay can stand in for the topic in tests and backfills.

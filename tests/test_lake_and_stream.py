@@ -54,6 +54,15 @@ def test_stream_ingest_writes_every_record(spark, data_dir):
     assert_rows_match([tuple(r) for r in got.collect()], _expected_records(tables_dir))
 
 
+def test_reconciles_a_topic_table_of_several_files(spark, data_dir, scratch):
+    table = pq.read_table(f"{data_dir}/sf0.001/topic_records.parquet")
+    os.makedirs(f"{scratch}/topic_records.parquet")
+    for i in range(2):
+        pq.write_table(table.slice(i * 150, None if i else 150), f"{scratch}/topic_records.parquet/part-{i}.parquet")
+    rows = jobs.ingest_reconcile(spark, scratch).collect()
+    assert sum(r.lake_rows for r in rows) == sum(r.topic_rows for r in rows) == table.num_rows
+
+
 def test_stream_restart_writes_each_record_once(spark, data_dir, scratch):
     source = os.path.join(scratch, "records")
     os.makedirs(source)
