@@ -1,6 +1,6 @@
 """Streaming report jobs over saved topic records.
 
-Each job replays ``topic_records.parquet`` from a tables folder as a stream
+Each job replays the table ``topic_records`` of a tables folder as a stream
 (standing in for the topic), runs its streaming report until every record
 is processed, and returns the report's current result.  Output and
 checkpoint go to fresh folders under the shared checkpoint folder.
@@ -13,18 +13,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from pvlake.session import scratch_path, use_utc
+from pvlake.sources.tables import stream_pattern
 from pvlake.sources.topic import replay_records
 from pvlake.streaming import reports as streams
 from pvlake.streaming.sessions import read_visitor_sessions
 
-TOPIC_TABLE = "topic_records.parquet"
-
 
 def _replay(spark: SparkSession, tables_dir: str, name: str, start: Callable, read: Callable) -> DataFrame:
     use_utc(spark)
     output = scratch_path(spark, name)
-    query = start(replay_records(spark, tables_dir, TOPIC_TABLE), output, scratch_path(spark, f"{name}-checkpoint"),
-                  available_now=True)
+    records = replay_records(spark, stream_pattern(tables_dir, "topic_records"), file_glob="*")
+    query = start(records, output, scratch_path(spark, f"{name}-checkpoint"), available_now=True)
     query.awaitTermination()
     return read(spark, output)
 

@@ -299,3 +299,18 @@ def test_views_per_minute_restart_does_not_double_count(spark, data_dir, scratch
         F.count(F.lit(1)), F.count_distinct("guid"))
     got = streams.read_views_per_minute(spark, out)
     assert_rows_match([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
+
+
+@pytest.mark.parametrize("name", [
+    "stream_dedupe_topic",
+])
+def test_table_of_several_files_gives_the_same_rows(spark, data_dir, scratch, name):
+    table = pq.read_table(f"{data_dir}/sf0.001/topic_records.parquet")
+    os.makedirs(f"{scratch}/topic_records.parquet")
+    for i in range(2):
+        pq.write_table(table.slice(i * 150, None if i else 150), f"{scratch}/topic_records.parquet/part-{i}.parquet")
+    # Which copy of a payload stands for it is open.
+    rows = lambda folder: [tuple(r) for r in getattr(jobs, name)(spark, folder).drop("partition", "offset", "timestamp").collect()]
+    expected = rows(f"{data_dir}/sf0.001")
+    assert expected
+    assert_rows_match(rows(scratch), expected)
