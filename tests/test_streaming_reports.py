@@ -307,6 +307,7 @@ def test_views_per_minute_restart_does_not_double_count(spark, data_dir, scratch
     "stream_top_domains",
     "stream_views_per_minute",
     "stream_visitor_sessions",
+    "stream_young_cookie_alerts",
 ])
 def test_table_of_several_files_gives_the_same_rows(spark, data_dir, scratch, name):
     table = pq.read_table(f"{data_dir}/sf0.001/topic_records.parquet")
