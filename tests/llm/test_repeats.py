@@ -48,5 +48,14 @@ def test_removes_what_a_plain_count_finds(spark):
     assert sum(spans for spans, _ in expected) > 20
 
 
+def test_one_row_stands_for_dozens_of_strings():
+    text = np.frombuffer(prose(5, 4000).encode(), np.uint8)
+    names, _, starts, ends = repeats._runs(text, 200)
+    assert starts[0] == 0 and ends[-1] == len(text) - 199 and (starts[1:] == ends[:-1]).all()
+    assert len(names) < len(text) / 40
+    again = np.frombuffer(b"over and over " * 1000, np.uint8)
+    assert len(repeats._runs(again, 200)[0]) < 10
+
+
 def test_no_documents(spark):
     assert repeats.remove_repeats(table(spark, [])).count() == 0
