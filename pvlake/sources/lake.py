@@ -39,7 +39,8 @@ def spread_by_size(rows: DataFrame, target_rows_per_file: int, files: DataFrame
 
     Rows are hashed over the files of their date, so even a busy day is
     written by many tasks. ``files`` (year, month, day, files) limits the
-    number of files of each date.
+    number of files of each date. Only the final spreading shuffles the rows:
+    the counts, one row per date, go to every task.
     """
     counts = rows.groupBy(*LAKE_PARTITIONS).agg(F.count(F.lit(1)).alias("_rows"))
     wanted = F.ceil(F.col("_rows") / F.lit(target_rows_per_file))
@@ -51,7 +52,7 @@ def spread_by_size(rows: DataFrame, target_rows_per_file: int, files: DataFrame
     counts = counts.select(*[F.col(c).alias(f"_{c}") for c in LAKE_PARTITIONS], wanted.alias("_files"))
     slot = F.pmod(F.xxhash64(*rows.columns), F.col("_files"))
     return (
-        rows.join(counts, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in LAKE_PARTITIONS])
+        rows.join(F.broadcast(counts), [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in LAKE_PARTITIONS])
         .select(*rows.columns, slot.alias("_slot"))
         .repartition(*[F.col(c) for c in LAKE_PARTITIONS], F.col("_slot"))
         .drop("_slot")

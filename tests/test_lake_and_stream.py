@@ -13,7 +13,7 @@ from pvlake.jobs import ingest as jobs
 from pvlake.plans import ingest as ingest_plans
 from pvlake.plans import topic
 from pvlake.schema import LAKE_SCHEMA
-from pvlake.sources.lake import read_lake, write_lake
+from pvlake.sources.lake import read_lake, spread_by_size, write_lake
 from pvlake.sources.topic import replay_records
 from pvlake.streaming.ingest import start_lake_ingest
 from tests import line_rules
@@ -137,3 +137,19 @@ def test_batch_lake_refuses_a_stream_sink_folder(spark, data_dir, scratch):
     with pytest.raises(ValueError):
         write_lake(pageviews, lake)
     write_lake(pageviews, os.path.join(scratch, "batch-lake"))
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_spreading_by_size_shuffles_rows_once(spark):
+    rows = spark.createDataFrame([(i, 2024, 3, i % 3) for i in range(30)], "n int, year int, month int, day int")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        spread = spread_by_size(rows, 4)
+        assert "SortMergeJoin" not in _plan(spread)
+        assert sorted(r.n for r in spread.collect()) == list(range(30))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
