@@ -66,10 +66,16 @@ def read_daily_traffic(spark: SparkSession, table_path: str) -> DataFrame:
     )
 
 
-def _snapshot(lake: DataFrame) -> tuple:
-    """Number of rows, and newest and total modification time by row, of the lake's present files."""
-    changed = F.unix_micros("_metadata.file_modification_time").cast("decimal(38,0)")
-    return tuple(lake.select(changed.alias("changed")).agg(F.count(F.lit(1)), F.max("changed"), F.sum("changed")).first())
+def _snapshot(spark: SparkSession, lake_root: str) -> tuple:
+    """Number and total size of the lake's present files, and their newest and total modification time.
+
+    The files are listed, not opened.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(lake_root)
+    changed = F.unix_micros("modificationTime").cast("decimal(38,0)")
+    return tuple(files.select("length", changed.alias("changed")).agg(
+        F.count(F.lit(1)), F.sum("length"), F.max("changed"), F.sum("changed")
+    ).first())
 
 
 def compact_lake(spark: SparkSession, lake_root: str, output_root: str,
@@ -79,28 +85,26 @@ def compact_lake(spark: SparkSession, lake_root: str, output_root: str,
     Each partition gets ceil(rows / target_rows_per_file) files, or as many as
     it has now if those are fewer, with rows spread over them by hash, so even
     a busy day is written by many tasks. The old lake stays as it is. Fails if
-    ``output_root`` exists, or if the old lake changed while it was read: the
-    new one then lacks rows and must not be used. A streaming sink's folder is
+    ``output_root`` exists, or if files of the old lake came, went or changed
+    while it was read: the new one may then lack rows and must not be used. A streaming sink's folder is
     refused, since its readers follow the sink's commit log and not the files
     in the partitions.
     """
     use_utc(spark)
     if is_stream_sink(spark, lake_root):
         raise ValueError(f"{lake_root} is a streaming sink's folder; compact batch lakes only")
-    lake = read_lake(spark, lake_root)
-    before = _snapshot(lake)
-    rows = lake.select(*[f.name for f in LAKE_SCHEMA.fields])
+    before = _snapshot(spark, lake_root)
+    rows = read_lake(spark, lake_root).select(*[f.name for f in LAKE_SCHEMA.fields])
     spread = spread_by_size(rows, target_rows_per_file, files_per_partition(spark, lake_root))
     spread.write.partitionBy(*LAKE_PARTITIONS).parquet(output_root)
-    if _snapshot(read_lake(spark, lake_root)) != before:
+    if _snapshot(spark, lake_root) != before:
         raise RuntimeError(f"{lake_root} changed during compaction; discard {output_root} and run again")
 
 
 def files_per_partition(spark: SparkSession, lake_root: str) -> DataFrame:
-    """Number of data files in each date partition of the lake."""
+    """Number of data files with rows in each date partition of the lake, and of these rows."""
     return (
         read_lake(spark, lake_root)
-        .select(*LAKE_PARTITIONS, F.input_file_name().alias("_file"))
-        .groupBy(*LAKE_PARTITIONS)
-        .agg(F.count_distinct("_file").alias("files"))
+        .groupBy(*LAKE_PARTITIONS, F.input_file_name().alias("_file")).agg(F.count(F.lit(1)).alias("_rows"))
+        .groupBy(*LAKE_PARTITIONS).agg(F.count(F.lit(1)).alias("files"), F.sum("_rows").alias("rows"))
     )

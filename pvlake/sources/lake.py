@@ -38,16 +38,13 @@ def spread_by_size(rows: DataFrame, target_rows_per_file: int, files: DataFrame
     """Shuffle lake rows so that every date partition gets files of about ``target_rows_per_file`` rows.
 
     Rows are hashed over the files of their date, so even a busy day is
-    written by many tasks. ``files`` (year, month, day, files) limits the
-    number of files of each date. Only the final spreading shuffles the rows:
-    the counts, one row per date, go to every task.
+    written by many tasks. ``files`` (year, month, day, files, rows) limits the
+    number of files of each date; its rows are not counted again. Only the final
+    spreading shuffles the rows: the counts, one row per date, go to every task.
     """
-    counts = rows.groupBy(*LAKE_PARTITIONS).agg(F.count(F.lit(1)).alias("_rows"))
-    wanted = F.ceil(F.col("_rows") / F.lit(target_rows_per_file))
+    counts = rows.groupBy(*LAKE_PARTITIONS).agg(F.count(F.lit(1)).alias("rows")) if files is None else files
+    wanted = F.ceil(F.col("rows") / F.lit(target_rows_per_file))
     if files is not None:
-        counts = counts.join(files, [counts[c].eqNullSafe(files[c]) for c in LAKE_PARTITIONS]).select(
-            *[counts[c] for c in LAKE_PARTITIONS], "_rows", "files"
-        )
         wanted = F.least(wanted, F.col("files"))
     counts = counts.select(*[F.col(c).alias(f"_{c}") for c in LAKE_PARTITIONS], wanted.alias("_files"))
     slot = F.pmod(F.xxhash64(*rows.columns), F.col("_files"))
