ad_views_by_referrer: find each ad's page view by time before fetching referers

Symptom: the report wrote nine times as much to shuffles as its tables hold, 786 MB for 90 MB of page views and ads.
Evidence: the sets of referers of all page views, long texts, were built twice and then went through four more shuffles, only to find which page view came last before each ad.
Fix: only the times of the page views are carried along each visitor's timeline, both passes over it share one shuffle of them, and the referers are joined once the ad's page view is known.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 838 -> 746 s, shuffle 7.97 -> 4.68 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.85 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 436 -> 302 MB; at 6 GB of input CPU 3706 -> 2898 s, shuffle 47.66 -> 28.17 GB, spill 0.46 -> 0.46 GB, read 4.22 -> 5.10 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 1242 -> 1242 MB; with hot keys, at 1 GB of input CPU 943 -> 758 s, shuffle 8.17 -> 4.75 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.84 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 436 -> 302 MB.

@@ -43,15 +43,19 @@ def as_of(events: DataFrame, moments: DataFrame, keys: Sequence[str], at: str, v
     """Add to each event the ``value`` of the latest moment of its ``keys`` that is not after it.
 
     Both tables have the keys and the time ``at``, none of them NULL; moments
-    are unique in them. Events before any moment get NULL.
+    are unique in them. Events before any moment get NULL. Only the times of
+    the moments are carried along; the values, which may be long, are looked
+    up once the event's moment is known.
     """
-    moment = moments.select(*keys, at, F.struct(value).alias("_value"), F.lit(0).alias("_event"))
-    both = events.withColumn("_event", F.lit(1)).unionByName(moment, allowMissingColumns=True)
-    both = both.withColumn("_bucket", _bucket(at, bucket_seconds))
-    last = both.groupBy(*keys, "_bucket").agg(F.max_by("_value", F.when(F.col("_event") == 0, F.col(at))).alias("_last"))
-    carried = last.select(*keys, "_bucket", F.last("_last", ignorenulls=True).over(_before(keys)).alias("_carried"))
-    inside = Window.partitionBy(*keys, "_bucket").orderBy(at, "_event").rowsBetween(Window.unboundedPreceding, 0)
-    found = both.withColumn("_own", F.last("_value", ignorenulls=True).over(inside)).where("_event = 1")
-    return found.join(carried, [*keys, "_bucket"]).select(
-        *events.columns, F.coalesce("_own", "_carried")[value].alias(value)
+    times = moments.select(*keys, at, F.col(at).alias("_moment"))
+    both = events.unionByName(times, allowMissingColumns=True).withColumn("_bucket", _bucket(at, bucket_seconds))
+    both = both.where("_bucket IS NOT NULL")  # else only one of its two uses gets this filter, and they share no shuffle
+    last = both.groupBy(*keys, "_bucket").agg(F.max("_moment").alias("_last"))
+    carried = last.select(*keys, "_bucket", F.max("_last").over(_before(keys)).alias("_carried"))
+    # Rows at the same time are in each other's range, so a moment counts for events at its own time.
+    until = Window.partitionBy(*keys, "_bucket").orderBy(at).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    found = both.withColumn("_own", F.max("_moment").over(until)).where("_moment IS NULL")
+    placed = found.join(carried, [*keys, "_bucket"]).select(*events.columns, F.coalesce("_own", "_carried").alias("_moment"))
+    return placed.join(moments.select(*keys, F.col(at).alias("_moment"), value), [*keys, "_moment"], "left").select(
+        *events.columns, value
     )

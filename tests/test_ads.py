@@ -35,6 +35,24 @@ def test_an_ad_counts_once_by_the_furthest_it_got(spark):
     assert got == {(5, 9, 3, 1, 1, 0, 0.5), (5, None, 1, 0, 0, 1, None)}
 
 
+def test_ads_take_the_referers_of_the_latest_page_view(spark):
+    at = lambda hour: dt.datetime(2024, 3, 1, hour)
+    views = [(7, 1, 1, at(1), "http://a.example/"), (7, 1, 1, at(5), "http://b.example/"), (7, 1, 1, at(5), None),
+             (7, 1, 1, at(5), "http://a.example/x"), (7, 1, 1, at(5), "http://a.example/x"), (8, 1, 1, at(2), None),
+             (None, 1, 1, at(1), "http://a.example/"), (9, None, 1, at(1), "http://a.example/"), (7, 1, 1, None, "http://a.example/")]
+    reports = [(1, at(5), 7, 1, 1, "view"), (1, at(5), 7, 1, 1, "view"), (1, at(9), 7, 1, 1, "scroll"),  # both sources, repeated
+               (2, at(4), 7, 1, 1, "scroll"), (2, at(4), 8, 1, 1, None),  # a, by one of two first reports
+               (3, at(0), 7, 1, 1, "view"), (4, at(3), 8, 1, 1, "view"), (5, at(3), None, 1, 1, "scroll"),  # none of these has a source
+               (6, None, 7, 1, 1, "view"), (7, at(3), 9, None, 1, None)]
+    tables = (
+        spark.createDataFrame(reports, "adId long, timeEvent timestamp, guid long, siteId int, cId int, action string"),
+        spark.createDataFrame(views, "guid long, siteId int, cId int, timeCreate timestamp, referer string"),
+        spark.createDataFrame([("A", "a.example"), ("B", "b.example"), ("C", "c.example")], "source string, pattern string"),
+    )
+    got = {tuple(r) for r in ads.ad_views_by_referrer(*tables).collect()}
+    assert got == {("A", 2, 1, 1), ("B", 1, 1, 0), ("C", 0, 0, 0), (None, 5, 3, 1)}
+
+
 def test_timelines_are_carried_across_buckets(spark):
     """A busy key and a sparse one, in buckets of seconds, against a walk over all rows."""
     rng, t0 = random.Random(3), dt.datetime(2024, 3, 1)

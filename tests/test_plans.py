@@ -60,3 +60,9 @@ def test_sessions_split_each_visitor_by_time_bucket(spark, data_dir, capsys):
     text = plan(jobs.visitor_sessions(spark, f"{data_dir}/sf0.001"), capsys)
     first_shuffle = re.search(r"Arguments: hashpartitioning\(([^)]*)\)", text)
     assert first_shuffle and "guid" in first_shuffle.group(1) and "_bucket" in first_shuffle.group(1)
+
+
+def test_referers_of_page_views_are_grouped_once_for_ads(spark, data_dir, capsys):
+    text = plan(jobs.ad_views_by_referrer(spark, f"{data_dir}/sf0.001"), capsys)
+    views = re.findall(r"ReadSchema: struct<(timeCreate.*guid.*)>", text)
+    assert len(views) > 1 and sum("referer" in columns for columns in views) == 1
