stream_visitor_sessions: spend less Python time on each visitor and run

Symptom: building sessions took 1437 CPU seconds for each GB of topic records, 1132 of them in Python.
Evidence: a profile of the Python workers showed the time in pandas, not in the sessions: a named tuple class made for every visitor's rows, a guess at the type of every output column, and a separate call to list the domains of each run of views.
Fix: a visitor's runs are read as plain rows, the changed sessions are put out as untyped columns, which Spark types anyway, and the domains of all runs are gathered in one loop.
Effect: at 1 GB of input CPU 690 -> 603 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 2652 -> 2055 s, shuffle 0.64 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.71 GB, longest task 29 -> 19 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 664 -> 560 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -42,9 +42,11 @@ def combine(views: Iterable[pd.DataFrame], gap: int) -> Iterator[pd.DataFrame]:
         runs = batch.groupby("run").agg(
             guid=("guid", "first"), first=("at", "first"), last=("at", "last"), views=("at", "size"), seen=("seen", "max")
         )
-        named = batch.dropna(subset="domain").drop_duplicates(["run", "domain"]).groupby("run")["domain"].agg(list)
-        runs["domains"] = named.reindex(runs.index)
-        runs["domains"] = [own if isinstance(own, list) else [] for own in runs["domains"]]
+        named = batch.dropna(subset="domain").drop_duplicates(["run", "domain"])
+        domains = {run: [] for run in runs.index}
+        for run, domain in zip(named["run"], named["domain"]):
+            domains[run].append(domain)
+        runs["domains"] = list(domains.values())
         yield runs
 
 
@@ -69,10 +71,7 @@ def _track(gap: int):
 
     def changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         old = [(*numbers, frozenset(domains)) for *numbers, domains in zip(*state.get)] if state.exists else []
-        new = [
-            (run.first, run.last, run.views, run.seen, frozenset(run.domains))
-            for batch in batches for run in batch.itertuples(index=False)
-        ]
+        new = [(*numbers, frozenset(domains)) for batch in batches for _, *numbers, domains in batch.to_numpy().tolist()]
         sessions = merge([*old, *new], gap)
         before, after = versions(old), versions(sessions)
         rows = [version for first, version in after.items() if before.get(first) != version]
@@ -80,7 +79,8 @@ def _track(gap: int):
         *numbers, domains = zip(*sessions)
         state.update((*map(list, numbers), [list(own) for own in domains]))
         columns = ["guid", "first", "last", "views", "seen", "domains", "followed"]
-        yield pd.DataFrame([(key[0], *row) for row in rows], columns=columns)
+        # Every visitor has a frame: columns of plain objects are made without a look at each value.
+        yield pd.DataFrame([(key[0], *row) for row in rows], columns=columns, dtype=object)
 
     return changes
 

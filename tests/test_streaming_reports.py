@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import sys
 from collections import Counter, defaultdict
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -17,7 +19,7 @@ from pvlake.plans.ingest import parse_records
 from pvlake.sources.topic import replay_records
 from pvlake.streaming import reports as streams
 from pvlake.streaming.changelog import ChangeLog
-from pvlake.streaming.sessions import read_visitor_sessions
+from pvlake.streaming.sessions import combine, read_visitor_sessions
 from tests import line_rules
 from tests.oracle import assert_rows_match, duck
 
@@ -126,6 +128,40 @@ def test_session_gap_boundary_and_closed_sessions(spark, scratch):
     assert read() == [(times[0], 2), (times[2], 1), (times[3], 1)]
 
 
+def test_sessions_of_repeated_unnamed_and_undated_records(spark, scratch):
+    t0 = dt.datetime(2024, 3, 1)
+    large = 2**62 + 1
+    # Made-up payloads: (visitor, minute, domain, minute of arrival).
+    views = [(large, 0, "a.example", 0), (large, 0, "a.example", 0), (large, 20, "b.example", None), (large, 10, "", 5),
+             (large, 90, "a.example", 90), (7, 5, "a.example", None), ("", 5, "a.example", 5)]
+    minute = lambda m: None if m is None else t0 + dt.timedelta(minutes=m)
+    lines = [(f"{minute(m)}" + "\t" * 8 + domain + "\t" * 5 + f"{guid}" + "\t" * 10).encode() for guid, m, domain, _ in views]
+    rows = [("pageview-raw", 0, i, minute(v[3]), 0, None, line) for i, (v, line) in enumerate(zip(views, lines))]
+    rows.append(("pageview-raw", 0, len(rows), t0, 0, None, None))
+    source, out, ckpt = (os.path.join(scratch, name) for name in ("records", "out", "ckpt"))
+    spark.createDataFrame(
+        rows, "topic string, partition int, offset long, timestamp timestamp, timestampType int, key binary, value binary"
+    ).coalesce(1).write.parquet(source)
+    streams.start_visitor_sessions(replay_records(spark, source), out, ckpt, available_now=True).awaitTermination()
+    assert sorted(tuple(r) for r in read_visitor_sessions(spark, out).collect()) == [
+        (7, minute(5), minute(5), 1, 1), (large, minute(0), minute(20), 4, 3), (large, minute(90), minute(90), 1, 1)]
+
+
+def test_views_are_combined_without_a_call_for_each_run():
+    def calls(visitors):
+        views = pd.DataFrame({"guid": range(visitors), "at": 0, "seen": 0, "domain": ["a.example", None] * (visitors // 2)})
+        seen = []
+        sys.setprofile(lambda frame, event, arg: seen.append(event) if event == "call" else None)
+        try:
+            runs = next(combine([views], 1))
+        finally:
+            sys.setprofile(None)
+        assert list(runs["domains"]) == [["a.example"], []] * (visitors // 2)
+        return len(seen)
+
+    assert calls(5000) - calls(10) < 5000
+
+
 def _plain_sessions(views):
     """Sessions of (guid, time, domain) rows by walking through each visitor's sorted views."""
     out = []
