ad_views_by_referrer: carry a page view's time only to where there is one

Symptom: after referers were taken out of the timelines, the report still wrote 496 MB to shuffles for 90 MB of tables.
Evidence: each hour of each visitor, site and campaign sent a row to the join that looks up the last page view of earlier hours, 1.8M rows on 2.0M page views, though most hours have no earlier page view.
Fix: only hours with an earlier page view are sent, and the join keeps ads that find none.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 838 -> 746 s, shuffle 7.97 -> 4.68 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.85 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 436 -> 302 MB; at 6 GB of input CPU 3706 -> 2898 s, shuffle 47.66 -> 28.17 GB, spill 0.46 -> 0.46 GB, read 4.22 -> 5.10 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 1242 -> 1242 MB; with hot keys, at 1 GB of input CPU 943 -> 758 s, shuffle 8.17 -> 4.75 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.84 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 436 -> 302 MB.

@@ -49,13 +49,14 @@ def as_of(events: DataFrame, moments: DataFrame, keys: Sequence[str], at: str, v
     """
     times = moments.select(*keys, at, F.col(at).alias("_moment"))
     both = events.unionByName(times, allowMissingColumns=True).withColumn("_bucket", _bucket(at, bucket_seconds))
-    both = both.where("_bucket IS NOT NULL")  # else only one of its two uses gets this filter, and they share no shuffle
     last = both.groupBy(*keys, "_bucket").agg(F.max("_moment").alias("_last"))
     carried = last.select(*keys, "_bucket", F.max("_last").over(_before(keys)).alias("_carried"))
     # Rows at the same time are in each other's range, so a moment counts for events at its own time.
     until = Window.partitionBy(*keys, "_bucket").orderBy(at).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     found = both.withColumn("_own", F.max("_moment").over(until)).where("_moment IS NULL")
-    placed = found.join(carried, [*keys, "_bucket"]).select(*events.columns, F.coalesce("_own", "_carried").alias("_moment"))
+    placed = found.join(carried.where("_carried IS NOT NULL"), [*keys, "_bucket"], "left").select(
+        *events.columns, F.coalesce("_own", "_carried").alias("_moment")
+    )
     return placed.join(moments.select(*keys, F.col(at).alias("_moment"), value), [*keys, "_moment"], "left").select(
         *events.columns, value
     )

@@ -66,3 +66,8 @@ def test_referers_of_page_views_are_grouped_once_for_ads(spark, data_dir, capsys
     text = plan(jobs.ad_views_by_referrer(spark, f"{data_dir}/sf0.001"), capsys)
     views = re.findall(r"ReadSchema: struct<(timeCreate.*guid.*)>", text)
     assert len(views) > 1 and sum("referer" in columns for columns in views) == 1
+
+
+def test_only_known_page_views_are_carried_to_later_ads(spark, data_dir, capsys):
+    text = plan(jobs.ad_views_by_referrer(spark, f"{data_dir}/sf0.001"), capsys)
+    assert re.search(r"Condition : .*isnotnull\(_carried#", text)
