@@ -39,17 +39,22 @@ def number_in_time(rows: DataFrame, keys: Sequence[str], at: str, ties: Sequence
 
 
 def as_of(events: DataFrame, moments: DataFrame, keys: Sequence[str], at: str, value: str,
-          bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+          bucket_seconds: int = BUCKET_SECONDS, times: DataFrame | None = None) -> DataFrame:
     """Add to each event the ``value`` of the latest moment of its ``keys`` that is not after it.
 
     Both tables have the keys and the time ``at``, none of them NULL; moments
     are unique in them. Events before any moment get NULL. Only the times of
     the moments are carried along; the values, which may be long, are looked
-    up once the event's moment is known.
+    up once the event's moment is known. If ``moments`` were grouped from other
+    rows, give these as ``times``: the latest of each bucket is then taken from
+    them, and no task holds two groupings at once.
     """
-    times = moments.select(*keys, at, F.col(at).alias("_moment"))
-    both = events.unionByName(times, allowMissingColumns=True).withColumn("_bucket", _bucket(at, bucket_seconds))
-    last = both.groupBy(*keys, "_bucket").agg(F.max("_moment").alias("_last"))
+    def with_events(rows: DataFrame) -> DataFrame:
+        rows = rows.select(*keys, at, F.col(at).alias("_moment"))
+        return events.unionByName(rows, allowMissingColumns=True).withColumn("_bucket", _bucket(at, bucket_seconds))
+
+    both = with_events(moments)
+    last = with_events(moments if times is None else times).groupBy(*keys, "_bucket").agg(F.max("_moment").alias("_last"))
     carried = last.select(*keys, "_bucket", F.max("_last").over(_before(keys)).alias("_carried"))
     # Rows at the same time are in each other's range, so a moment counts for events at its own time.
     until = Window.partitionBy(*keys, "_bucket").orderBy(at).rangeBetween(Window.unboundedPreceding, Window.currentRow)

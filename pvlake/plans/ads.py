@@ -75,10 +75,9 @@ def ad_views_by_referrer(ad_events: DataFrame, pageviews: DataFrame, sources: Da
     )
     first = at_once.groupBy("adId").agg(F.min("at").alias("at"), F.min_by("places", "at").alias("places"))
     shown = first.select("adId", "at", F.inline("places"))
-    moments = pageviews.where(f"{whole} AND timeCreate IS NOT NULL").groupBy(*keys, F.col("timeCreate").alias("at")).agg(
-        F.collect_set("referer").alias("referers")
-    )
-    referred = as_of(shown, moments, keys, "at", "referers").select("adId", F.explode("referers").alias("referer"))
+    views = pageviews.where(f"{whole} AND timeCreate IS NOT NULL").select(*keys, F.col("timeCreate").alias("at"), "referer")
+    moments = views.groupBy(*keys, "at").agg(F.collect_set("referer").alias("referers"))
+    referred = as_of(shown, moments, keys, "at", "referers", times=views).select("adId", F.explode("referers").alias("referer"))
     hits = matching_addresses(pageviews, sources).select("referer", "pattern")
     patterns = referred.join(hits, "referer").groupBy("adId").agg(F.collect_set("pattern").alias("patterns"))
     ads = ad_events.groupBy("adId").agg(*_outcome()).join(patterns, "adId", "left")

@@ -65,6 +65,8 @@ def test_timelines_are_carried_across_buckets(spark):
     found = {r.i: r.v for r in as_of(left, right, ["k"], "at", "v", bucket_seconds=10).collect()}
     latest = lambda k, t: max(((when, v) for key, when, v in moments if key == k and when <= t), key=lambda m: m[0], default=(None, None))[1]
     assert found == {i: latest(k, t) for k, t, i in events}
+    repeated = as_of(left, right, ["k"], "at", "v", bucket_seconds=10, times=right.union(right))
+    assert {r.i: r.v for r in repeated.collect()} == found
     placed = {r.i: r.n for r in number_in_time(left, ["k"], "at", ["i"], "n", bucket_seconds=10).collect()}
     assert placed == {i: sum((t2, i2) <= (t, i) for k2, t2, i2 in events if k2 == k) for k, t, i in events}
 
